@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gridwork.jobs import table
 from gridwork.plans import workbooks as wb
 from gridwork.plans.documents import list_documents as list_docs
-from gridwork.session import run_tag, work_folder
+from gridwork.session import work_folder
+from gridwork.streaming.intake import open_intake, routes, take_workbooks
 from gridwork.tables import writes
 
 
@@ -70,9 +71,8 @@ def barton_master(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected workbooks with reasons, appended to a rejects table."""
-    rejects = corpus(spark, folder).rejects()
-    target = f"workbook_rejects_{run_tag()}"
-    writes.append_master(spark, rejects, target)
+    target = open_intake(spark).table("workbook_rejects")
+    writes.append_master(spark, corpus(spark, folder).rejects(), target)
     return spark.table(target)
 
 
@@ -350,3 +350,13 @@ UNION ALL
 SELECT doc_id, 'report', path, regexp_extract(path, '([^/]*?)(\\.[^./]*)?$', 1), size, modified_at
 FROM (SELECT * FROM inspection_texts WHERE ends_with(path, '.pdf') QUALIFY row_number() OVER (PARTITION BY doc_id) = 1)
 """
+
+
+def ingest_workbooks(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Batch intake: every uploaded workbook to the ABB master, the Barton master or the rejects.
+
+    With ``database`` naming an existing intake, documents it already routed are skipped.
+    """
+    intake = open_intake(spark, database)
+    take_workbooks(spark, intake, table(spark, folder, "workbook_files"), table(spark, folder, "workbook_cells"))
+    return routes(spark, intake, "workbook")
