@@ -93,7 +93,7 @@ def run_from(line: Column, start: Column) -> Column:
 
 def last_token(line: Column, start: Column) -> Column:
     """Last token of the unbroken run of non-blank tokens starting at ``start``."""
-    return F.element_at(run_from(line, start), -1)
+    return F.try_element_at(run_from(line, start), F.lit(-1))
 
 
 def tokens_until(line: Column, start: int, stop: str) -> tuple[Column, Column]:
@@ -226,7 +226,7 @@ def block_rows(blocks: DataFrame) -> DataFrame:
 
 
 def _phase_values(phase: str) -> list[Column]:
-    chosen = F.element_at(F.filter(F.col("blocks"), lambda b: b["phase"] == phase), -1)
+    chosen = F.try_element_at(F.filter(F.col("blocks"), lambda b: b["phase"] == phase), F.lit(-1))
     return [chosen[f].alias(f"{phase}_{f}") for f in BLOCK_FIELDS]
 
 

@@ -49,7 +49,10 @@ def open_intake(spark: SparkSession, database: str | None = None, location: str
 
 
 def _known(spark: SparkSession, table: str) -> DataFrame | None:
-    return spark.table(table).select("doc_id") if spark.catalog.tableExists(table) else None
+    if not spark.catalog.tableExists(table):
+        return None
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select("doc_id")
 
 
 def _new_files(spark: SparkSession, files: DataFrame, suffix: str, routes: str) -> DataFrame:
@@ -94,7 +97,9 @@ def take_reports(spark: SparkSession, intake: Intake, texts: DataFrame) -> None:
 
 def routes(spark: SparkSession, intake: Intake, kind: str) -> DataFrame:
     """The stored routes of ``kind`` ('workbook' or 'inspection')."""
-    return spark.table(intake.table(f"{kind}_routes"))
+    name = intake.table(f"{kind}_routes")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 # Streaming ---------------------------------------------------------------------------
@@ -112,7 +117,7 @@ def start_workbook_stream(spark: SparkSession, intake: Intake, landing: str, cel
     runs the idempotent intake step, so a restart resumes without loss or copies.
     """
     def batch(df: DataFrame, _batch_id: int) -> None:
-        take_workbooks(spark, intake, df, cells)
+        take_workbooks(df.sparkSession, intake, df, cells)
 
     writer = (_stream(spark, landing, schema, max_files).writeStream.foreachBatch(batch)
               .option("checkpointLocation", checkpoint))
@@ -124,7 +129,7 @@ def start_report_stream(spark: SparkSession, intake: Intake, landing: str, schem
                         max_files: int = 1, available_now: bool = True) -> StreamingQuery:
     """Takes decoded text reports as Parquet files arrive in ``landing``."""
     def batch(df: DataFrame, _batch_id: int) -> None:
-        take_reports(spark, intake, df)
+        take_reports(df.sparkSession, intake, df)
 
     writer = (_stream(spark, landing, schema, max_files).writeStream.foreachBatch(batch)
               .option("checkpointLocation", checkpoint))

@@ -105,6 +105,8 @@ def append_master(spark: SparkSession, rows: DataFrame, table: str, key: str = "
     """
     new = rows
     if spark.catalog.tableExists(table):
+        # Another session (a streaming micro-batch) may have appended since this one listed the files.
+        spark.catalog.refreshTable(table)
         new = new.join(spark.table(table).select(key), key, "left_anti")
     if known is not None:
         new = new.join(known.select(key), key, "left_anti")
