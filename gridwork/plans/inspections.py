@@ -254,11 +254,9 @@ class Reports:
 
     def rejects(self) -> DataFrame:
         """Reports that reach no master row, with the first reason that applies."""
-        inspection = self.documents.select("doc_id", F.lit(True).alias("is_inspection"))
-        hdr = self.header.select("doc_id", F.col("ok").alias("header_ok"))
-        blk = self.blocks.select("doc_id", F.col("ok").alias("blocks_ok"))
-        j = (self.candidates.select("doc_id", "path", "decode_error")
-             .join(inspection, "doc_id", "left").join(hdr, "doc_id", "left").join(blk, "doc_id", "left"))
+        checks = self.documents.select("doc_id", F.lit(True).alias("is_inspection"),
+                                       F.col("header.ok").alias("header_ok"), F.col("result.ok").alias("blocks_ok"))
+        j = self.candidates.select("doc_id", "path", "decode_error").join(checks, "doc_id", "left")
         reason = (F.when(F.col("decode_error").isNotNull(), "decode_error")
                   .when(F.col("is_inspection").isNull(), "not_inspection")
                   .when(~F.col("header_ok"), "missing_stop_word")
