@@ -64,6 +64,18 @@ def filter_range(df: DataFrame, col: str, lo=None, hi=None) -> DataFrame:
 
 # Joins --------------------------------------------------------------------
 
+def join_dimensions(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """Inner-joins ``fact`` with each dimension on its key columns, in the given order.
+
+    Rows without a match in a dimension drop out. Small dimensions are broadcast by
+    adaptive execution from their measured size; large ones join by shuffle.
+    """
+    out = fact
+    for dim, keys in dims:
+        out = out.join(dim, list(keys))
+    return out
+
+
 def semi_join_leaders(df: DataFrame, ranked: DataFrame, key: str, rank_col: str, n: int) -> DataFrame:
     """Rows of ``df`` whose ``key`` is among the entities ranked ``n`` or better (ties kept)."""
     leaders = ranked.where(F.col(rank_col) <= n).select(key).where(F.col(key).isNotNull())

@@ -174,10 +174,8 @@ def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, driv
                         F.col("number").alias("driver_number"),
                         F.col("nationality").alias("driver_nationality"))
     co = constructors.select("constructor_id", "file_date", F.col("name").alias("team_name"))
-    joined = (r.join(ra, ["race_id", "file_date"])
-              .join(ci, ["circuit_id", "file_date"])
-              .join(dr, ["driver_id", "file_date"])
-              .join(co, ["constructor_id", "file_date"]))
+    joined = rel.join_dimensions(r, [(ra, ["race_id", "file_date"]), (ci, ["circuit_id", "file_date"]),
+                                     (dr, ["driver_id", "file_date"]), (co, ["constructor_id", "file_date"])])
     return joined.withColumn("create_date", _stamp(at)).select(*RACE_RESULTS_COLUMNS)
 
 
