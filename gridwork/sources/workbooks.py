@@ -131,15 +131,24 @@ def _decode_batch(content: pd.Series) -> pd.DataFrame:
 decode_udf = F.pandas_udf(_decode_batch, DECODED)
 
 
-def decode_workbooks(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``workbook_files`` and ``workbook_cells`` from scanned documents (``doc_id, path, size, modified_at, content``).
+def decoded_documents(docs: DataFrame) -> DataFrame:
+    """Scanned documents with their decoded first sheet as one struct column ``d``."""
+    return docs.select("doc_id", "path", "size", "modified_at", decode_udf("content").alias("d"))
 
-    Both outputs project from the same decoded struct (persist or write them
-    together to decode each file once); the cell table is an explode of each
-    file's own row, so no document is gathered with another into one task.
-    """
-    decoded = docs.select("doc_id", "path", "size", "modified_at", decode_udf("content").alias("d"))
+
+def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``workbook_files`` and ``workbook_cells`` tables of decoded documents."""
     files = decoded.select("doc_id", "path", "size", "modified_at", F.col("d.decode_error").alias("decode_error"),
                            F.col("d.merged").alias("merged"))
     cells = decoded.select("doc_id", F.explode("d.cells").alias("c")).select("doc_id", "c.*")
     return files, cells
+
+
+def decode_workbooks(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``workbook_files`` and ``workbook_cells`` from scanned documents (``doc_id, path, size, modified_at, content``).
+
+    Both outputs project from the same decoded struct (checkpoint ``decoded_documents``
+    first to decode each file once); the cell table is an explode of each file's own
+    row, so no document is gathered with another into one task.
+    """
+    return split_decoded(decoded_documents(docs))

@@ -25,6 +25,8 @@ from gridwork.plans import inspections as ins
 from gridwork.plans import workbooks as wb
 from gridwork.plans.documents import REPORT_SUFFIX, WORKBOOK_SUFFIX, candidates
 from gridwork.session import checkpoint_root, run_tag, work_folder
+from gridwork.sources.files import stream_documents
+from gridwork.sources.workbooks import decoded_documents, split_decoded
 from gridwork.tables import writes
 
 ROUTE_COLUMNS = ["doc_id", "report_name", "destination", "master_rows"]
@@ -110,7 +112,7 @@ def _stream(spark: SparkSession, landing: str, schema, max_files: int):
 
 
 def start_workbook_stream(spark: SparkSession, intake: Intake, landing: str, cells: DataFrame, schema,
-                          checkpoint: str, max_files: int = 1, available_now: bool = True) -> StreamingQuery:
+                          checkpoint: str, max_files: int = 64, available_now: bool = True) -> StreamingQuery:
     """Takes workbook listings as Parquet files arrive in ``landing``; ``cells`` is the decoded cell table.
 
     The file source records processed files in ``checkpoint``; each micro-batch
@@ -126,7 +128,7 @@ def start_workbook_stream(spark: SparkSession, intake: Intake, landing: str, cel
 
 
 def start_report_stream(spark: SparkSession, intake: Intake, landing: str, schema, checkpoint: str,
-                        max_files: int = 1, available_now: bool = True) -> StreamingQuery:
+                        max_files: int = 64, available_now: bool = True) -> StreamingQuery:
     """Takes decoded text reports as Parquet files arrive in ``landing``."""
     def batch(df: DataFrame, _batch_id: int) -> None:
         take_reports(df.sparkSession, intake, df)
@@ -136,3 +138,20 @@ def start_report_stream(spark: SparkSession, intake: Intake, landing: str, schem
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
+
+
+def start_upload_stream(spark: SparkSession, intake: Intake, uploads: str, checkpoint: str,
+                        max_files: int = 64, available_now: bool = True) -> StreamingQuery:
+    """Takes ``.xlsx`` files as they are uploaded under ``uploads``, decoding each micro-batch's files.
+
+    The cells of a micro-batch come from its own files, so no cell table is scanned.
+    """
+    docs = stream_documents(spark, uploads, WORKBOOK_SUFFIX, max_files)
+
+    def batch(df: DataFrame, _batch_id: int) -> None:
+        files, cells = split_decoded(decoded_documents(df).checkpoint(eager=True))
+        take_workbooks(df.sparkSession, intake, files, cells)
+
+    writer = docs.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()

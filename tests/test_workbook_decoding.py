@@ -57,3 +57,25 @@ def test_decode_first_sheet_cells_dates_and_merges(spark):
     got = {(r["address"], r["text"], r["num"]) for r in cells.where(cells.doc_id == good["doc_id"]).collect()}
     assert got == {("B3", "ABB", None), ("C3", "Stn 7", None), ("D8", "2025-12-09", 46000.0),
                    ("E8", "12.5", 12.5), ("F8", "3", 3.0), ("G8", "N/A", None), ("H8", "TRUE", None)}
+
+
+def test_upload_stream_decodes_and_routes_once(spark):
+    from gridwork.streaming import intake
+
+    uploads = tempfile.mkdtemp(prefix="uploads-")
+    _xlsx(os.path.join(uploads, "a.xlsx"), [(3, ['<c r="B3" t="s"><v>0</v></c>'])], shared=["ABB"])
+    _xlsx(os.path.join(uploads, "b.xlsx"), [(1, ['<c r="A1" t="s"><v>0</v></c>'])], shared=["Unrelated sheet"])
+    with open(os.path.join(uploads, "c.xlsx"), "wb") as f:
+        f.write(b"not a workbook")
+    store = intake.open_intake(spark)
+    ckpt = tempfile.mkdtemp(prefix="upload-ckpt-")
+    for _ in range(2):
+        q = intake.start_upload_stream(spark, store, uploads, ckpt, max_files=2)
+        q.awaitTermination()
+        assert q.exception() is None
+    routes = intake.routes(spark, store, "workbook")
+    assert routes.count() == 3
+    assert {r["destination"] for r in routes.collect()} <= {"abb", "barton", "rejected"}
+    spark.catalog.refreshTable(store.table("workbook_rejects"))
+    reasons = {r["reason"] for r in spark.table(store.table("workbook_rejects")).collect()}
+    assert "decode_error" in reasons and "unknown_form" in reasons
