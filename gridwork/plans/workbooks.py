@@ -376,6 +376,12 @@ class Corpus:
         self.forms = classify(self.docs, cells)
         self.reads = read_layout(spark, self.docs, self.forms, cells)
 
+    def fixed(self) -> "Corpus":
+        """Checkpoints the classified forms and layout reads, so several outputs reuse them."""
+        self.forms = self.forms.checkpoint(eager=True)
+        self.reads = self.reads.checkpoint(eager=True)
+        return self
+
     def abb_parts(self):
         points, params = abb_points(self.reads), abb_params(self.reads)
         rejected = abb_reject_reasons(points, params)

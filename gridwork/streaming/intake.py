@@ -78,7 +78,7 @@ def take_workbooks(spark: SparkSession, intake: Intake, files: DataFrame, cells:
     if new.isEmpty():
         return
     their_cells = cells.join(new.select("doc_id"), "doc_id", "left_semi")
-    corpus = wb.Corpus(spark, new, their_cells)
+    corpus = wb.Corpus(spark, new, their_cells).fixed()
     writes.append_master(spark, corpus.abb_master(), intake.table("abb_master"))
     writes.append_master(spark, corpus.barton_master(), intake.table("barton_master"))
     writes.append_master(spark, corpus.rejects(), intake.table("workbook_rejects"))
