@@ -243,12 +243,20 @@ class Reports:
     def __init__(self, texts: DataFrame):
         self.texts = texts
         self.candidates = candidates(texts, REPORT_SUFFIX)
-        self.extracted = extract(texts)
-        self.grids = self.extracted.select("doc_id", "path", "grid")
-        self.documents = self.extracted.where("is_inspection")
+        self._derive(extract(texts))
+
+    def _derive(self, extracted: DataFrame) -> None:
+        self.extracted = extracted
+        self.grids = extracted.select("doc_id", "path", "grid")
+        self.documents = extracted.where("is_inspection")
         self.header = self.documents.select("doc_id", "header.*")
         self.blocks = self.documents.select("doc_id", "result.*")
 
+    def fixed(self) -> "Reports":
+        """Checkpoints the extracted reports, so the master, rejects and routes reuse them."""
+        self._derive(self.extracted.checkpoint(eager=True))
+        return self
+
     def master(self) -> DataFrame:
         return master_rows(self.header, self.blocks, self.texts)
 

@@ -91,7 +91,7 @@ def take_reports(spark: SparkSession, intake: Intake, texts: DataFrame) -> None:
     new = _new_files(spark, texts, REPORT_SUFFIX, routes)
     if new.isEmpty():
         return
-    reports = ins.Reports(new)
+    reports = ins.Reports(new).fixed()
     writes.append_master(spark, reports.master(), intake.table("inspection_master"))
     writes.append_master(spark, reports.rejects(), intake.table("inspection_rejects"))
     _append_routes(spark, reports.routes(), routes)
