@@ -77,3 +77,21 @@ def test_phase(token: Column | str) -> Column:
 def max_failures(*counts: Column | str) -> Column:
     """The largest of several failure counts."""
     return F.greatest(*[F.col(c) if isinstance(c, str) else c for c in counts])
+
+
+CLOCK = r"^([0-9]+:)?[0-9]+(\.[0-9]+)?$"
+
+
+def clock_millis(text: Column | str) -> Column:
+    """Milliseconds of a ``m:ss.mmm`` or ``s.mmm`` clock reading.
+
+    An empty string, ``\\N``, NULL or any other text that is not a clock reading gives NULL,
+    so the two spellings of a missing time read alike. Seconds are read as an exact
+    decimal, so ``1:33.895`` is 93895 with no float rounding.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    t = F.trim(text)
+    parts = F.split(t, ":")
+    minutes = F.when(F.size(parts) == 2, parts.getItem(0).try_cast("bigint")).otherwise(F.lit(0))
+    seconds = F.element_at(parts, -1).try_cast("decimal(18,3)")
+    return F.when(t.rlike(CLOCK), (minutes * 60000 + seconds * 1000).cast("bigint"))

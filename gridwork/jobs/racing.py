@@ -378,3 +378,80 @@ def processed_layer_catalog(spark: SparkSession, folder: str) -> DataFrame:
     layers = fresh_layers(spark, "processed")
     publish_processed_layer(spark, layers, folder)
     return catalog.describe_layer(spark, layers.processed, LOAD_ORDER)
+
+
+# Race pace: laps, pit stops and qualifying -----------------------------------------------
+
+def lap_time_pace(spark: SparkSession, folder: str) -> DataFrame:
+    """Per race and driver: laps completed, timed laps, best, median and mean lap time (ms)."""
+    return racing.lap_time_pace(shaped(spark, folder, ("lap_times",))["lap_times"])
+
+
+def pit_stop_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per race and team: stop count and total and mean stop duration (ms)."""
+    s = shaped(spark, folder, ("pit_stops", "results", "constructors"))
+    return racing.pit_stop_summary(s["pit_stops"], s["results"], s["constructors"])
+
+
+def qualifying_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per race and qualifier: best session time and gap to the pole sitter (ms)."""
+    return racing.qualifying_gaps(shaped(spark, folder, ("qualifying",))["qualifying"])
+
+
+def _clock_sql(col: str) -> str:
+    """DuckDB text of the ``m:ss.mmm`` / ``s.mmm`` reading in milliseconds."""
+    t = f"trim({col})"
+    has_minutes = f"strpos({t}, ':') > 0"
+    return (f"CASE WHEN regexp_full_match({t}, '([0-9]+:)?[0-9]+(\\.[0-9]+)?') THEN CAST("
+            f"(CASE WHEN {has_minutes} THEN CAST(split_part({t}, ':', 1) AS BIGINT) ELSE 0 END) * 60000 + "
+            f"CAST(CASE WHEN {has_minutes} THEN split_part({t}, ':', 2) ELSE {t} END AS DECIMAL(18,3)) * 1000"
+            f" AS BIGINT) END")
+
+
+def _final_sql(name: str) -> str:
+    return f"(SELECT * FROM {name} QUALIFY file_date = max(file_date) OVER (PARTITION BY raceId))"
+
+
+LAP_TIME_PACE_SQL = f"""
+WITH laps AS (
+  SELECT DISTINCT ON (raceId, driverId, lap) raceId, driverId, lap, milliseconds FROM {_final_sql('lap_times')}
+)
+SELECT raceId AS race_id, driverId AS driver_id, count(*) AS laps_completed,
+       count(milliseconds) AS timed_laps, min(milliseconds) AS best_lap_ms,
+       quantile_cont(milliseconds, 0.5) AS median_lap_ms, avg(milliseconds) AS mean_lap_ms
+FROM laps GROUP BY raceId, driverId
+"""
+
+PIT_STOP_SUMMARY_SQL = f"""
+WITH stops AS (
+  SELECT DISTINCT ON (raceId, driverId, stop) raceId, driverId, stop, duration FROM {_final_sql('pit_stops')}
+), teams AS (
+  SELECT raceId, driverId, min(constructorId) AS constructorId FROM {_final_sql('results')}
+  GROUP BY raceId, driverId
+), names AS (
+  SELECT DISTINCT ON (constructorId) constructorId, name FROM constructors
+  WHERE file_date = (SELECT max(file_date) FROM constructors)
+), summary AS (
+  SELECT s.raceId, t.constructorId, count(*) AS stop_count,
+         sum({_clock_sql('s.duration')}) AS total_duration_ms,
+         avg({_clock_sql('s.duration')}) AS mean_duration_ms
+  FROM stops s LEFT JOIN teams t ON s.raceId = t.raceId AND s.driverId = t.driverId
+  GROUP BY s.raceId, t.constructorId
+)
+SELECT summary.raceId AS race_id, summary.constructorId AS constructor_id, names.name AS team_name,
+       stop_count, total_duration_ms, mean_duration_ms
+FROM summary LEFT JOIN names ON summary.constructorId = names.constructorId
+"""
+
+QUALIFYING_GAPS_SQL = f"""
+WITH q AS (
+  SELECT DISTINCT ON (qualifyId) * FROM {_final_sql('qualifying')}
+), best AS (
+  SELECT raceId, driverId, constructorId, position,
+         least({_clock_sql('q1')}, {_clock_sql('q2')}, {_clock_sql('q3')}) AS best_ms
+  FROM q
+)
+SELECT raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id, position, best_ms,
+       best_ms - min(CASE WHEN position = 1 THEN best_ms END) OVER (PARTITION BY raceId) AS gap_to_pole_ms
+FROM best
+"""

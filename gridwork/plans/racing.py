@@ -17,8 +17,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from gridwork.functions.columns import combine_date_time, full_name, position_points
+from gridwork.functions.columns import clock_millis, combine_date_time, full_name, position_points
 from gridwork.operators import relational as rel
 from gridwork.sources.deliveries import DATASETS, LOAD_ORDER, Delivery, read_dataset
 from gridwork.tables import catalog, writes
@@ -362,3 +363,76 @@ def rebuild_from_deliveries(spark: SparkSession, layers: catalog.Layers, root: s
             .select(F.lit(name).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+# Race pace: laps, pit stops and qualifying -------------------------------------------
+#
+# Each input is a processed fact history: per race, the rows of the latest delivery
+# holding it, with copied rows removed. The one shuffle on race_id that picks the
+# latest delivery also clusters every later per-race or per-(race, driver) step, so
+# no further exchange is planned. Groups are bounded by one race, however many rows
+# a single driver holds across races.
+
+def final_distinct(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The final delivery of every race, one row per ``keys`` (copies removed)."""
+    return final_facts(fact).dropDuplicates(list(keys))
+
+
+def lap_time_pace(lap_times: DataFrame) -> DataFrame:
+    """Per race and driver: laps completed, timed laps, and best, median and mean lap time.
+
+    Laps without a time still count as completed. The median is exact (interpolated
+    between the two middle laps when their number is even); its aggregation buffer
+    holds the distinct lap times of one driver in one race.
+    """
+    laps = final_distinct(lap_times, ["race_id", "driver_id", "lap"])
+    return (laps.groupBy("race_id", "driver_id")
+            .agg(F.count(F.lit(1)).alias("laps_completed"),
+                 F.count("milliseconds").alias("timed_laps"),
+                 F.min("milliseconds").alias("best_lap_ms"),
+                 F.median("milliseconds").alias("median_lap_ms"),
+                 F.avg("milliseconds").alias("mean_lap_ms")))
+
+
+def race_teams(results: DataFrame) -> DataFrame:
+    """The team each driver raced for in each race (the lowest team id should a driver hold two)."""
+    return (final_facts(results).groupBy("race_id", "driver_id")
+            .agg(F.min("constructor_id").alias("constructor_id")))
+
+
+def distinct_dimension(dim: DataFrame, key: str) -> DataFrame:
+    """The latest snapshot of a dimension with copied rows of a key removed."""
+    return last_snapshot(dim).dropDuplicates([key])
+
+
+def pit_stop_summary(pit_stops: DataFrame, results: DataFrame, constructors: DataFrame) -> DataFrame:
+    """Per race and team: stop count and total and mean stop duration in milliseconds.
+
+    Durations are read from their text (``s.mmm``, or ``m:ss.mmm`` for a stop that spans
+    a suspension). A stop whose driver has no result in the race is kept under a NULL team.
+    """
+    stops = final_distinct(pit_stops, ["race_id", "driver_id", "stop"])
+    teams = race_teams(results)
+    names = distinct_dimension(constructors, "constructor_id").select(
+        "constructor_id", F.col("name").alias("team_name"))
+    timed = (stops.join(teams, ["race_id", "driver_id"], "left")
+             .withColumn("duration_ms", clock_millis("duration")))
+    summary = (timed.groupBy("race_id", "constructor_id")
+               .agg(F.count(F.lit(1)).alias("stop_count"),
+                    F.sum("duration_ms").alias("total_duration_ms"),
+                    F.avg("duration_ms").alias("mean_duration_ms")))
+    return summary.join(names, "constructor_id", "left").select(
+        "race_id", "constructor_id", "team_name", "stop_count", "total_duration_ms", "mean_duration_ms")
+
+
+def qualifying_gaps(qualifying: DataFrame) -> DataFrame:
+    """Per race and qualifier: best session time and gap to the pole sitter's best time.
+
+    The best time is the fastest of q1, q2 and q3; empty strings and ``\\N`` are both a
+    missing time. The pole time is the best time of position 1 (NULL when it set none).
+    """
+    q = final_distinct(qualifying, ["qualify_id"])
+    best = q.select("race_id", "driver_id", "constructor_id", "position",
+                    F.least(clock_millis("q1"), clock_millis("q2"), clock_millis("q3")).alias("best_ms"))
+    pole = F.min(F.when(F.col("position") == 1, F.col("best_ms"))).over(Window.partitionBy("race_id"))
+    return best.withColumn("gap_to_pole_ms", F.col("best_ms") - pole)
