@@ -166,10 +166,13 @@ def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
 def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str = "file_date") -> DataFrame:
     """Rows whose ``version`` is the greatest of their key: the state after replaying versions in order.
 
-    One shuffle on the key; the max is a window aggregate, so no group is collected.
+    The greatest version per key is an aggregate, combined map-side before its small
+    shuffle; the rows are then kept by a semi join with it. With one row per key the
+    join is broadcast when that side is small, and otherwise adaptive execution splits
+    a key that holds a large share of the rows across tasks, so no task has to hold
+    a hot key's rows at once. Keys match NULL-safely, so a NULL key is a key of its own.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys)
-    return (df.withColumn("__latest", F.max(version).over(w))
-            .where(F.col(version) == F.col("__latest"))
-            .drop("__latest"))
+    latest = df.groupBy(*keys).agg(F.max(version).alias("__latest"))
+    cond = [df[k].eqNullSafe(latest[k]) for k in keys] + [df[version] == latest["__latest"]]
+    return df.join(latest, cond, "left_semi")

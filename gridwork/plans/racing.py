@@ -368,10 +368,9 @@ def rebuild_from_deliveries(spark: SparkSession, layers: catalog.Layers, root: s
 # Race pace: laps, pit stops and qualifying -------------------------------------------
 #
 # Each input is a processed fact history: per race, the rows of the latest delivery
-# holding it, with copied rows removed. The one shuffle on race_id that picks the
-# latest delivery also clusters every later per-race or per-(race, driver) step, so
-# no further exchange is planned. Groups are bounded by one race, however many rows
-# a single driver holds across races.
+# holding it, with copied rows removed. Groups are one race, or one driver in one
+# race, however many rows a single driver holds across races; aggregates combine
+# map-side before they shuffle.
 
 def final_distinct(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The final delivery of every race, one row per ``keys`` (copies removed)."""
