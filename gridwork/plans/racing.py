@@ -36,7 +36,7 @@ def _stamp(at) -> Column:
     return F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
 
 
-# Shaping of delivered rows (R1-R8) ------------------------------------------------
+# Shaping of delivered rows ------------------------------------------------------------
 #
 # Each takes the rows as read (with a ``file_date`` column when several deliveries are
 # shaped at once, or a ``file_date`` argument for one delivery) and returns the
@@ -120,7 +120,7 @@ def ingest(spark: SparkSession, delivery: Delivery, dataset: str, source: str, a
     return SHAPERS[dataset](raw, source, delivery.file_date, at)
 
 
-# Incremental loads (R9) ------------------------------------------------------------
+# Incremental loads --------------------------------------------------------------------
 
 def load_dataset(spark: SparkSession, layers: catalog.Layers, delivery: Delivery, dataset: str,
                  source: str, at=None) -> None:
@@ -149,7 +149,7 @@ def load_delivery(spark: SparkSession, layers: catalog.Layers, delivery: Deliver
     return rel.count_by_key(stored, FACT_PARTITION, "result_rows")
 
 
-# Race results (R10) ----------------------------------------------------------------
+# Race results -------------------------------------------------------------------------
 
 RACE_RESULTS_COLUMNS = ["race_year", "race_name", "race_date", "circuit_location", "driver_name",
                         "driver_number", "driver_nationality", "team_name", "grid", "fastest_lap",
@@ -202,7 +202,7 @@ def presentation_race_results(race_results_all: DataFrame) -> DataFrame:
     return rel.latest_per_key(race_results_all, FACT_PARTITION)
 
 
-# Standings (R11-R13) ---------------------------------------------------------------
+# Standings ----------------------------------------------------------------------------
 
 DRIVER_KEYS = ["race_year", "driver_name", "driver_nationality", "team_name"]
 
@@ -250,7 +250,7 @@ def refresh_standings(spark: SparkSession, layers: catalog.Layers, file_date: st
                                                                                "left_semi")
 
 
-# Scoring and dominance (R14-R20) ---------------------------------------------------
+# Scoring and dominance ----------------------------------------------------------------
 
 def calculated_race_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
                             drivers: DataFrame, constructors: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,12 @@ from pyspark.sql import functions as F
 from gridwork.operators.relational import partition_column_last
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+MIN_PARTITION_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+# The smallest write task adaptive execution may form for a partitioned write. Rows of
+# one partition value share one shuffle partition, so more tasks never mean more files;
+# a small floor lets a write of many small folders run on every core instead of one.
+PARTITIONED_WRITE_MIN_TASK = "16KB"
 
 # CSV options under which a written value reads back unchanged: RFC 4180 quoting,
 # NULL as an empty field, and no trimming of leading or trailing spaces.
@@ -38,6 +45,26 @@ def _balanced(df: DataFrame, parts: list[str]) -> DataFrame:
     return df.hint("rebalance", *parts)
 
 
+@contextmanager
+def session_conf(spark: SparkSession, **settings: str) -> Iterator[None]:
+    """Sets session settings for the statements inside the block, restoring them after."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def _partitioned_write(spark: SparkSession, **settings: str):
+    return session_conf(spark, **{MIN_PARTITION_SIZE: PARTITIONED_WRITE_MIN_TASK}, **settings)
+
+
 def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, by: Sequence[str] | str) -> None:
     """Creates the table partitioned by ``by`` if absent; otherwise replaces only the partitions in ``df``.
 
@@ -46,16 +73,13 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, by: Seq
     """
     parts = _as_list(by)
     if not spark.catalog.tableExists(table):
-        (_balanced(partition_column_last(df, parts), parts)
-         .write.format("parquet").partitionBy(*parts).saveAsTable(table))
+        with _partitioned_write(spark):
+            (_balanced(partition_column_last(df, parts), parts)
+             .write.format("parquet").partitionBy(*parts).saveAsTable(table))
         return
     ordered = df.select(*spark.table(table).columns)     # insertInto is positional
-    previous = spark.conf.get(OVERWRITE_MODE)
-    spark.conf.set(OVERWRITE_MODE, "dynamic")
-    try:
+    with _partitioned_write(spark, **{OVERWRITE_MODE: "dynamic"}):
         _balanced(ordered, parts).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(OVERWRITE_MODE, previous)
 
 
 def _partition_spec(by: str, value) -> str:
@@ -78,7 +102,8 @@ def drop_and_append_partitions(spark: SparkSession, df: DataFrame, table: str, b
         specs = ", ".join(_partition_spec(by, v) for v in values[i:i + batch])
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     ordered = df.select(*spark.table(table).columns)
-    _balanced(ordered, [by]).write.insertInto(table, overwrite=False)
+    with _partitioned_write(spark):
+        _balanced(ordered, [by]).write.insertInto(table, overwrite=False)
 
 
 def create_table_as(spark: SparkSession, df: DataFrame, table: str) -> None:
