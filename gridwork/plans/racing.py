@@ -429,9 +429,12 @@ def qualifying_gaps(qualifying: DataFrame) -> DataFrame:
 
     The best time is the fastest of q1, q2 and q3; empty strings and ``\\N`` are both a
     missing time. The pole time is the best time of position 1 (NULL when it set none).
+    Copies cannot change a minimum, so the per-race window runs first and the removal of
+    copies, keyed by race too, reuses its clustering: one shuffle in all.
     """
-    q = final_distinct(qualifying, ["qualify_id"])
-    best = q.select("race_id", "driver_id", "constructor_id", "position",
+    q = final_facts(qualifying)
+    best = q.select("race_id", "qualify_id", "driver_id", "constructor_id", "position",
                     F.least(clock_millis("q1"), clock_millis("q2"), clock_millis("q3")).alias("best_ms"))
     pole = F.min(F.when(F.col("position") == 1, F.col("best_ms"))).over(Window.partitionBy("race_id"))
-    return best.withColumn("gap_to_pole_ms", F.col("best_ms") - pole)
+    return (best.withColumn("gap_to_pole_ms", F.col("best_ms") - pole)
+            .dropDuplicates(["race_id", "qualify_id"]).drop("qualify_id"))
