@@ -2,12 +2,12 @@
 
 Jobs that persist intermediate tables or streaming checkpoints do so under the
 folder the cluster names in ``spark.checkpoint.dir``. Only when that setting is
-absent (a laptop or a test run) is a private temporary folder created and set.
+absent on a local master (a laptop or a test run) is a private temporary folder made.
 """
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -40,26 +40,25 @@ def build_session(master: str = "local[*]", app: str = "gridwork",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh private one if unset."""
+    """The folder that driver and executors share, as ``spark.checkpoint.dir`` names it.
+
+    Where the setting is absent, a local session gets a private temporary folder;
+    a cluster session gets an error, since a folder of one machine would lose data.
+    """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="gridwork-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    folder = f"{root}/gridwork/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in folder and not folder.startswith("file:"):
-        os.makedirs(folder, exist_ok=True)
-    return folder
+    """The path of a new folder under the checkpoint root; the first write creates it."""
+    return f"{checkpoint_root(spark)}/gridwork/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def run_tag() -> str:
