@@ -330,12 +330,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, digest_only: bool = False)
     Takes doc_id and text; other columns are ignored. Earlier means a smaller doc_id;
     strings are compared as UTF-8 bytes of the input texts and never cross documents.
     Returns per row: doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and
-    kept, the remaining bytes (which may cut a character in two), or kept_sha256 with
-    ``digest_only``. A null text counts as empty. Rows without a doc_id are left out;
+    kept, the remaining text without characters that lost some of their bytes, or with
+    ``digest_only`` kept_sha256, the digest of all remaining bytes. A null text counts as empty. Rows without a doc_id are left out;
     rows that repeat a doc_id remove nothing from each other.
     """
     if length < 8:
         raise ValueError("length must be at least 8 bytes")
+    last = "kept_sha256" if digest_only else "kept"
     n = partitions(docs)
     docs = docs.where("doc_id IS NOT NULL").select(
         F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("block"), F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -343,10 +344,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, digest_only: bool = False)
 
     def result(left: pa.Table, right: pa.Table) -> pa.Table:
         out = _remove(left, right, length)
-        if not digest_only:
-            return out
-        digests = pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in out["kept"]], pa.string())
-        return out.drop_columns(["kept"]).append_column("kept_sha256", digests)
+        kept = [hashlib.sha256(x.as_buffer()).hexdigest() if digest_only else str(x.as_buffer(), "utf-8", "ignore") for x in out["kept"]]
+        return out.drop_columns(["kept"]).append_column(last, pa.array(kept, pa.string()))
 
     seeds = blocks.applyInArrow(lambda t: _send_seeds(t, length, n), "bucket int, seeds binary, several binary, block int")
     shared = seeds.groupBy("bucket").applyInArrow(_shared_seeds, "block int, seeds binary")
@@ -355,6 +354,5 @@ def remove_repeats(docs: DataFrame, length: int = 50, digest_only: bool = False)
         "bucket int, block int, content binary, first binary, several binary, size binary, text binary")
     repeats = sent.groupBy("bucket").applyInArrow(
         lambda t: _find_repeats(t, length), "block int, content binary, offset binary, size binary, first binary")
-    last = "kept_sha256 string" if digest_only else "kept binary"
     return blocks.cogroup(repeats.groupBy("block")).applyInArrow(
-        result, f"doc_id long, n_bytes long, n_removed long, n_spans long, {last}")
+        result, f"doc_id long, n_bytes long, n_removed long, n_spans long, {last} string")

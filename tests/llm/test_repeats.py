@@ -53,6 +53,6 @@ def test_removed_bytes_equal_those_of_a_full_search(spark, seed, length):
 def test_kept_bytes_and_empty_table(spark):
     text = "a passage that two documents hold, word for word, to the end."
     docs = spark.createDataFrame([(5, "new " + text), (2, text), (2, text), (None, text)], "doc_id long, text string")
-    assert sorted((r.doc_id, bytes(r.kept)) for r in remove_repeats(docs).collect()) == [
-        (2, text.encode()), (2, text.encode()), (5, b"new ")]
+    assert sorted((r.doc_id, r.kept) for r in remove_repeats(docs).collect()) == [
+        (2, text), (2, text), (5, "new ")]
     assert remove_repeats(docs.limit(0)).count() == 0
