@@ -28,14 +28,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
-    first = similar_documents(docs, words=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.select(*COLUMNS).join(first, "doc_id", "left_semi")
+    later = similar_documents(docs, words=5, percent=80).where("doc_id <> component_id").select("doc_id")
+    return docs.select(*COLUMNS).join(later, "doc_id", "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages out of every document but the first that holds them."""
-    kept = remove_repeats(docs, length=50).select("doc_id", F.col("kept").alias("text"), F.length("kept").cast("long").alias("n_chars"))
-    return docs.select("doc_id", "lang", "source").join(kept, "doc_id").select(*COLUMNS)
+    kept = remove_repeats(docs, length=50, carried=("lang", "source"))
+    return kept.withColumnRenamed("kept", "text").withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

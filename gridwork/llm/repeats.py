@@ -18,13 +18,14 @@ passage that a third of the corpus shares stays small in every shuffle.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridwork.llm.arrays import powers, prefix_sums, runs, span_hashes, text_bytes
 from gridwork.llm.staging import partitions
@@ -324,10 +325,11 @@ def _remove(docs: pa.Table, repeats: pa.Table, length: int) -> pa.Table:
                      "n_spans": pa.array(spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, digest_only: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, digest_only: bool = False, carried: Sequence[str] = ()) -> DataFrame:
     """Cuts out of each text every byte of a ``length``-byte string that an earlier document holds.
 
-    Takes doc_id and text; other columns are ignored. Earlier means a smaller doc_id;
+    Takes doc_id and text; of the other columns, those in ``carried`` are returned as well.
+    Earlier means a smaller doc_id;
     strings are compared as UTF-8 bytes of the input texts and never cross documents.
     Returns per row: doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and
     kept, the remaining text without characters that lost some of their bytes, or with
@@ -339,13 +341,17 @@ def remove_repeats(docs: DataFrame, length: int = 50, digest_only: bool = False)
     last = "kept_sha256" if digest_only else "kept"
     n = partitions(docs)
     docs = docs.where("doc_id IS NOT NULL").select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("block"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+        F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("block"), F.col("doc_id").cast("long").alias("doc_id"), "text",
+        *(F.col(c).alias(f"carried_{c}") for c in carried))
     blocks = docs.groupBy("block")
 
     def result(left: pa.Table, right: pa.Table) -> pa.Table:
         out = _remove(left, right, length)
         kept = [hashlib.sha256(x.as_buffer()).hexdigest() if digest_only else str(x.as_buffer(), "utf-8", "ignore") for x in out["kept"]]
-        return out.drop_columns(["kept"]).append_column(last, pa.array(kept, pa.string()))
+        out = out.drop_columns(["kept"]).append_column(last, pa.array(kept, pa.string()))
+        for name in carried:
+            out = out.append_column(name, left[f"carried_{name}"])
+        return out
 
     seeds = blocks.applyInArrow(lambda t: _send_seeds(t, length, n), "bucket int, seeds binary, several binary, block int")
     shared = seeds.groupBy("bucket").applyInArrow(_shared_seeds, "block int, seeds binary")
@@ -354,5 +360,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, digest_only: bool = False)
         "bucket int, block int, content binary, first binary, several binary, size binary, text binary")
     repeats = sent.groupBy("bucket").applyInArrow(
         lambda t: _find_repeats(t, length), "block int, content binary, offset binary, size binary, first binary")
-    return blocks.cogroup(repeats.groupBy("block")).applyInArrow(
-        result, f"doc_id long, n_bytes long, n_removed long, n_spans long, {last} string")
+    schema = StructType.fromDDL(f"doc_id long, n_bytes long, n_removed long, n_spans long, {last} string")
+    for name in carried:
+        schema = schema.add(name, docs.schema[f"carried_{name}"].dataType)
+    return blocks.cogroup(repeats.groupBy("block")).applyInArrow(result, schema)

@@ -47,7 +47,7 @@ def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             owner.append(text[long])
         key = (np.concatenate(owner).astype(np.uint64) << np.uint64(BITS)) | (np.concatenate(found) >> np.uint64(64 - BITS))
         key = np.unique(key)
-        yield (key >> np.uint64(BITS)).astype(np.int64) + at, (key & np.uint64((1 << BITS) - 1)).astype(np.int64)
+        yield (key >> np.uint64(BITS)).astype(np.int32) + at, (key & np.uint64((1 << BITS) - 1)).astype(np.int32)
 
 
 def _matrix(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
