@@ -39,12 +39,13 @@ def report_name(path: Column | str) -> Column:
 
 
 def column_letters(col_no: Column | str) -> Column:
-    """1-based column number to ``A`` ... ``Z``, ``AA`` ... ``ZZ``."""
+    """1-based column number to ``A`` ... ``Z``, ``AA`` ... ``ZZ``, ``AAA`` ... ``ZZZ``."""
     n = F.col(col_no) if isinstance(col_no, str) else col_no
-    first = F.floor((n - 1) / 26)
-    second = (n - 1) % 26
-    return F.concat(F.when(first > 0, F.char(first + 64)).otherwise(F.lit("")),
-                    F.char(second + 65))
+    # Columns before the first with two, and with three letters.
+    two, three = 26, 26 + 26 * 26
+    return F.concat(F.when(n > three, F.char(F.floor((n - 1 - three) / 676) % 26 + 65)).otherwise(F.lit("")),
+                    F.when(n > two, F.char(F.floor((n - 1 - two) / 26) % 26 + 65)).otherwise(F.lit("")),
+                    F.char((n - 1) % 26 + 65))
 
 
 def cell_address(row_no: Column | str, col_no: Column | str) -> Column:

@@ -14,7 +14,7 @@ from gridwork.jobs import table
 from gridwork.operators import relational as rel
 from gridwork.plans import racing
 from gridwork.session import run_tag, work_folder
-from gridwork.sources.deliveries import LOAD_ORDER
+from gridwork.sources.deliveries import DATASETS, LOAD_ORDER
 from gridwork.tables import catalog, writes
 
 SOURCE = "delivery"
@@ -75,15 +75,15 @@ DELIVERY_ROW_COUNTS_SQL = " UNION ALL ".join(
 
 def circuits_profile(spark: SparkSession, folder: str, file_date: str | None = None) -> DataFrame:
     """Count, mean, sample stddev, min and max of each numeric circuits column in one delivery."""
-    d = file_date or latest_delivery(spark, folder)
-    rows = rel.filter_delivery(table(spark, folder, "circuits"), d)
-    return rel.profile_columns(rows, ["circuitId", "lat", "lng", "alt"])
+    circuits = table(spark, folder, "circuits")
+    d = file_date or circuits.agg(F.max("file_date")).first()[0]
+    return rel.profile_columns(rel.filter_delivery(circuits, d), ["circuitId", "lat", "lng", "alt"])
 
 
 CIRCUITS_PROFILE_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, count({c}) AS n, avg({c}::DOUBLE) AS mean,
            stddev_samp({c}::DOUBLE) AS stddev, min({c})::DOUBLE AS min, max({c})::DOUBLE AS max
-        FROM circuits WHERE file_date = (SELECT max(file_date) FROM results)"""
+        FROM circuits WHERE file_date = (SELECT max(file_date) FROM circuits)"""
     for c in ["circuitId", "lat", "lng", "alt"])
 
 
@@ -111,18 +111,75 @@ rr AS (SELECT * FROM rr_all QUALIFY file_date = max(file_date) OVER (PARTITION B
 """
 
 
-def _store_history_rr(spark: SparkSession, layers: catalog.Layers, folder: str) -> str:
+def store_presentation(spark: SparkSession, layers: catalog.Layers, race_results: DataFrame, standings: bool = True) -> None:
+    """Stores race results, and the standings over them, as new tables of the presentation layer."""
     catalog.ensure_layer(spark, layers, "presentation")
     name = layers.table("presentation", "race_results")
-    rr = racing.history_race_results(shaped(spark, folder))
-    writes.overwrite_partitions(spark, rr, name, racing.FACT_PARTITION)
-    return name
+    writes.overwrite_partitions(spark, race_results, name, racing.FACT_PARTITION)
+    if standings:
+        rr = spark.table(name)
+        writes.overwrite_partitions(spark, racing.driver_standings(rr), layers.table("presentation", "driver_standings"),
+                                    racing.STANDINGS_PARTITION)
+        writes.overwrite_partitions(spark, racing.constructor_standings(rr), layers.table("presentation", "constructor_standings"),
+                                    racing.STANDINGS_PARTITION)
+
+
+def store_state(spark: SparkSession, layers: catalog.Layers, folder: str, before: str, source: str = SOURCE,
+                datasets=LOAD_ORDER) -> None:
+    """Fills empty layers with what all deliveries before a date leave, in one pass instead of a replay."""
+    past = {n: df.where(F.col("file_date") < before) for n, df in racing.shape_history(
+        {n: table(spark, folder, n) for n in datasets}, source).items()}
+    for name, df in past.items():
+        if DATASETS[name].kind == "dimension":
+            last = df.agg(F.max("file_date")).first()[0]
+            racing.store_dataset(spark, layers, name, df.where(F.col("file_date") == last))
+        else:
+            racing.store_dataset(spark, layers, name, rel.latest_per_key(df, racing.FACT_PARTITION))
+    store_presentation(spark, layers, racing.history_race_results(past))
+
+
+def process_delivery(spark: SparkSession, folder: str, file_date: str | None = None, source: str = SOURCE,
+                     layers: catalog.Layers | None = None) -> DataFrame:
+    """Takes one delivery into the layers: the eight datasets, race results, and standings of its seasons.
+
+    Without ``layers``, new ones are made and filled with all earlier deliveries. Returns
+    per stored table the rows that this run wrote and the rows it now has. A repeated run
+    changes nothing. A dataset that fails stops the run and is named.
+    """
+    d = file_date or latest_delivery(spark, folder)
+    if layers is None:
+        layers = fresh_layers(spark, "process")
+        store_state(spark, layers, folder, d, source)
+    for name in LOAD_ORDER:
+        try:
+            rows = rel.filter_delivery(racing.shape_history({name: table(spark, folder, name)}, source)[name], d)
+            racing.store_dataset(spark, layers, name, rows)
+        except Exception as exc:
+            raise RuntimeError(f"loading {name} of {d} failed: {exc}") from exc
+    racing.store_race_results(spark, layers, d)
+    racing.refresh_standings(spark, layers, d)
+
+    def counts(layer: str, name: str, written) -> DataFrame:
+        return spark.table(layers.table(layer, name)).agg(F.count_if(written).alias("rows_written"), F.count("*").alias("row_count")).select(
+            F.lit(name).alias("table_name"), "rows_written", "row_count")
+
+    delivered = F.col("file_date") == d
+    out = counts("presentation", "race_results", delivered)
+    for name in LOAD_ORDER:
+        out = out.union(counts("processed", name, delivered))
+    seasons = racing.seasons_touched(rel.filter_delivery(spark.table(layers.table("presentation", "race_results")), d))
+    for name in ("driver_standings", "constructor_standings"):
+        rows = spark.table(layers.table("presentation", name)).join(seasons.withColumn("touched", F.lit(True)), "race_year", "left")
+        out = out.union(rows.agg(F.count_if(F.coalesce("touched", F.lit(False))).alias("rows_written"), F.count("*").alias("row_count"))
+                        .select(F.lit(name), "rows_written", "row_count"))
+    return out
 
 
 def presentation_race_results(spark: SparkSession, folder: str) -> DataFrame:
     """The stored race_results table after every delivery, partitioned by race."""
     layers = fresh_layers(spark, "race-results")
-    return spark.table(_store_history_rr(spark, layers, folder))
+    store_presentation(spark, layers, _history_rr(spark, folder), standings=False)
+    return spark.table(layers.table("presentation", "race_results"))
 
 
 PRESENTATION_RACE_RESULTS_SQL = _RR_SQL + """
@@ -132,18 +189,24 @@ FROM rr
 """
 
 
-def race_results(spark: SparkSession, folder: str, file_date: str | None = None) -> DataFrame:
-    """One delivery's race results, stored by replacing its race partitions."""
+DENORMALISED = ("results", "races", "circuits", "drivers", "constructors")
+
+
+def race_results(spark: SparkSession, folder: str, file_date: str | None = None,
+                 layers: catalog.Layers | None = None) -> DataFrame:
+    """One delivery's race results, which replace its races in the stored table.
+
+    ``layers`` hold the delivery's processed datasets. Without them, new ones are filled
+    with all earlier deliveries and then with this one.
+    """
     d = file_date or latest_delivery(spark, folder)
-    s = shaped(spark, folder)
-    one = {k: rel.filter_delivery(v, d) for k, v in s.items()}
-    rr = racing.race_results(one["results"], one["races"], one["circuits"], one["drivers"],
-                             one["constructors"])
-    layers = fresh_layers(spark, "race-results")
-    catalog.ensure_layer(spark, layers, "presentation")
-    name = layers.table("presentation", "race_results")
-    writes.overwrite_partitions(spark, rr, name, racing.FACT_PARTITION)
-    return spark.table(name)
+    if layers is None:
+        layers = fresh_layers(spark, "race-results")
+        store_state(spark, layers, folder, d, datasets=DENORMALISED)
+        for name, df in shaped(spark, folder).items():
+            racing.store_dataset(spark, layers, name, rel.filter_delivery(df, d))
+    racing.store_race_results(spark, layers, d)
+    return rel.filter_delivery(spark.table(layers.table("presentation", "race_results")), d)
 
 
 RACE_RESULTS_SQL = _RR_SQL.replace(
@@ -226,14 +289,23 @@ SELECT DISTINCT race_year FROM rr_all WHERE file_date = (SELECT max(file_date) F
 """
 
 
-def refresh_standings(spark: SparkSession, folder: str, file_date: str | None = None) -> DataFrame:
-    """Standings of the seasons the latest delivery touched, refreshed in stored tables."""
+def refresh_standings(spark: SparkSession, folder: str, file_date: str | None = None,
+                      layers: catalog.Layers | None = None) -> DataFrame:
+    """Standings of the seasons a delivery touched, refreshed in stored tables.
+
+    ``layers`` hold the race results up to the delivery. Without them, new ones are filled
+    with those and with the standings as all earlier deliveries leave them.
+    """
     d = file_date or latest_delivery(spark, folder)
-    layers = fresh_layers(spark, "refresh")
-    _store_history_rr(spark, layers, folder)
-    out = racing.refresh_standings(spark, layers, d)
-    return out.select("race_year", "driver_name", "driver_nationality", "team_name", "total_points",
-                      "wins", "rank")
+    if layers is None:
+        layers = fresh_layers(spark, "refresh")
+        history = shaped(spark, folder)
+        store_presentation(spark, layers, racing.history_race_results(
+            {n: df.where(F.col("file_date") < d) for n, df in history.items()}))
+        new = racing.history_race_results({n: rel.filter_delivery(df, d) for n, df in history.items()})
+        writes.overwrite_partitions(spark, new, layers.table("presentation", "race_results"), racing.FACT_PARTITION)
+    return racing.refresh_standings(spark, layers, d).select(
+        "race_year", "driver_name", "driver_nationality", "team_name", "total_points", "wins", "rank")
 
 
 REFRESH_STANDINGS_SQL = DRIVER_STANDINGS_SQL.replace(

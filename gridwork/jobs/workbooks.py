@@ -27,7 +27,7 @@ def classify_forms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def abb_headers(spark: SparkSession, folder: str) -> DataFrame:
-    return wb.abb_headers(corpus(spark, folder).reads)
+    return wb.abb_headers(corpus(spark, folder).abb)
 
 
 def merged_cell_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,15 +50,15 @@ def barton_failed_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def abb_point_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return wb.point_checks(corpus(spark, folder).abb_checked())
+    return wb.point_checks(corpus(spark, folder).abb)
 
 
 def abb_failures(spark: SparkSession, folder: str) -> DataFrame:
-    return wb.number_failures(corpus(spark, folder).abb_checked())
+    return wb.number_failures(corpus(spark, folder).abb)
 
 
 def abb_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    return wb.verdicts(corpus(spark, folder).abb_checked())
+    return wb.verdicts(corpus(spark, folder).abb)
 
 
 def abb_master(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +78,7 @@ def workbook_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_nonempty_rows(spark: SparkSession, folder: str) -> DataFrame:
     c = corpus(spark, folder)
-    return wb.nonempty_rows(c.docs, c.cells)
+    return wb.nonempty_rows(c.forms, c.cells)
 
 
 def cell_coordinates(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ Each is a plain DataFrame transformation so that it composes with
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,30 +14,6 @@ from pyspark.sql import functions as F
 
 # Projections and filters ---------------------------------------------------
 
-def select_columns(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Renames; names match without regard to case and unknown names are ignored."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def add_lineage(df: DataFrame, **tags: str) -> DataFrame:
-    """Constant lineage columns such as ``data_source``, ``file_date`` or ``env``."""
-    return df.withColumns({name: F.lit(value) for name, value in tags.items()})
-
-
-def add_ingestion_date(df: DataFrame, at=None, name: str = "ingestion_date") -> DataFrame:
-    """The load time: ``current_timestamp()``, or a fixed instant for repeatable runs."""
-    value = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
-    return df.withColumn(name, value)
-
-
 def partition_column_last(df: DataFrame, partition_cols: Sequence[str] | str) -> DataFrame:
     """Moves the partition columns to the end, the order a positional insert expects."""
     parts = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
@@ -48,10 +24,6 @@ def filter_delivery(df: DataFrame, file_date: str) -> DataFrame:
     return df.where(F.col("file_date") == F.lit(file_date))
 
 
-def filter_in(df: DataFrame, col: str, values: Iterable) -> DataFrame:
-    return df.where(F.col(col).isin(list(values)))
-
-
 def filter_range(df: DataFrame, col: str, lo=None, hi=None) -> DataFrame:
     """Inclusive range, or one bound; NULL never qualifies."""
     cond = F.col(col).isNotNull()
@@ -82,27 +54,13 @@ def semi_join_leaders(df: DataFrame, ranked: DataFrame, key: str, rank_col: str,
     return df.join(leaders, key, "left_semi")
 
 
-def affected_partitions(df: DataFrame, by: str, file_date: str) -> DataFrame:
-    """All rows of every ``by`` value that the delivery touched, as a semi join, not a collect."""
-    touched = df.where(F.col("file_date") == F.lit(file_date)).select(by).distinct()
-    return df.join(touched, by, "left_semi")
-
-
 # Aggregations -------------------------------------------------------------
 
-def row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
-
-
 def count_by_key(df: DataFrame, key: str, name: str = "count", descending: bool = True) -> DataFrame:
     counted = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
     return counted.orderBy(F.col(key).desc() if descending else F.col(key).asc())
 
 
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    return df.select(col).distinct()
-
-
 def profile_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample stddev, min and max of each column, one row per column.
 
@@ -154,15 +112,6 @@ def rank_overall(summary: DataFrame, order: Sequence[Column], name: str) -> Data
     return summary.withColumn(name, F.rank().over(Window.orderBy(*order)))
 
 
-def top_k_with_ties(ranked: DataFrame, rank_col: str, k: int) -> DataFrame:
-    """Rows ranked ``k`` or better, which can be more than ``k`` rows."""
-    return ranked.where(F.col(rank_col) <= k)
-
-
-def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    return df.orderBy(*order)
-
-
 def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str = "file_date") -> DataFrame:
     """Rows whose ``version`` is the greatest of their key: the state after replaying versions in order.
 
@@ -173,6 +122,8 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str = "file
     a hot key's rows at once. Keys match NULL-safely, so a NULL key is a key of its own.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    latest = df.groupBy(*keys).agg(F.max(version).alias("__latest"))
-    cond = [df[k].eqNullSafe(latest[k]) for k in keys] + [df[version] == latest["__latest"]]
+    # Of the few distinct versions per key; the maximum of a text column can't be hashed over all rows.
+    versions = df.select(*[F.col(k).alias(f"__{k}") for k in keys], F.col(version).alias("__version")).distinct()
+    latest = versions.groupBy(*[f"__{k}" for k in keys]).agg(F.max("__version").alias("__latest"))
+    cond = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys] + [F.col(version) == F.col("__latest")]
     return df.join(latest, cond, "left_semi")

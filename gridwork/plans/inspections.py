@@ -243,18 +243,22 @@ class Reports:
     def __init__(self, texts: DataFrame):
         self.texts = texts
         self.candidates = candidates(texts, REPORT_SUFFIX)
-        self._derive(extract(texts))
+        extracted = extract(texts)
+        self.grids = extracted.select("doc_id", "path", "grid")
+        self._derive(extracted)
 
     def _derive(self, extracted: DataFrame) -> None:
         self.extracted = extracted
-        self.grids = extracted.select("doc_id", "path", "grid")
         self.documents = extracted.where("is_inspection")
         self.header = self.documents.select("doc_id", "header.*")
         self.blocks = self.documents.select("doc_id", "result.*")
 
     def fixed(self) -> "Reports":
-        """Checkpoints the extracted reports, so the master, rejects and routes reuse them."""
-        self._derive(self.extracted.checkpoint(eager=True))
+        """Checkpoints the extracted fields, so the master, rejects and routes reuse them.
+
+        Token grids, which none of these reads, stay out of it.
+        """
+        self._derive(self.extracted.drop("grid").checkpoint(eager=True))
         return self
 
     def master(self) -> DataFrame:

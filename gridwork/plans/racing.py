@@ -124,9 +124,13 @@ def ingest(spark: SparkSession, delivery: Delivery, dataset: str, source: str, a
 
 def load_dataset(spark: SparkSession, layers: catalog.Layers, delivery: Delivery, dataset: str,
                  source: str, at=None) -> None:
-    """Loads one dataset: dimensions replace their table, facts replace the delivered races."""
+    """Loads one dataset of a delivery's files."""
+    store_dataset(spark, layers, dataset, ingest(spark, delivery, dataset, source, at))
+
+
+def store_dataset(spark: SparkSession, layers: catalog.Layers, dataset: str, df: DataFrame) -> None:
+    """Stores shaped rows: dimensions replace their table, facts replace the races in ``df``."""
     catalog.ensure_layer(spark, layers, "processed")
-    df = ingest(spark, delivery, dataset, source, at)
     table = layers.table("processed", dataset)
     if DATASETS[dataset].kind == "dimension":
         writes.overwrite_table(df, table)
@@ -323,11 +327,6 @@ def history_calculated(shaped: dict[str, DataFrame]) -> DataFrame:
                                    last_snapshot(shaped["constructors"]))
 
 
-def delivery_dates(df: DataFrame) -> list[str]:
-    """Distinct delivery dates in ascending order (a handful of values, one per delivery)."""
-    return [r[0] for r in df.select("file_date").distinct().orderBy("file_date").collect()]
-
-
 def rebuild_from_deliveries(spark: SparkSession, layers: catalog.Layers, root: str, dates: Sequence[str],
                             source: str, layout: str | None = None, resume: bool = False) -> DataFrame:
     """Empties both layers and replays every delivery in date order, loading and transforming each.

@@ -4,22 +4,20 @@ Inputs are decoded workbooks in long form: ``files`` (one row per uploaded file,
 with its merged ranges) and ``cells`` (one row per non-empty cell of the first
 sheet: ``doc_id, address, text, num``; ``num`` is set only for numeric cells).
 
-Each form family is described by a layout: which cell holds which field. The
-layout is a small fixed table, joined on the form to every classified document to
-give the cells to read; merged ranges redirect a read to the range's top-left
-cell. The reads are one equi-join against the cell table on (document, address),
-and every output is a conditional aggregation of those reads per document or per
-point, so no document's cells are ever gathered into one value and a huge
-document is pre-aggregated on each partition before any shuffle.
+The cells at fixed addresses are gathered once per document, a few dozen at most.
+Forms are classified from them, and every ABB output is an expression on that row.
+Barton forms have three layouts and merged cells, so a small layout table gives the
+cells to read; merged ranges redirect a read to the range's top-left cell. Those reads
+are one equi-join against the cell table on (document, address).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridwork.functions.columns import address_col, address_row, cell_address, max_failures
+from gridwork.functions.columns import address_col, address_row, cell_address, max_failures, report_name
 from gridwork.plans.documents import WORKBOOK_SUFFIX, candidates, decoded, with_report_name
 
 # Layouts ---------------------------------------------------------------------------
@@ -93,14 +91,6 @@ LAYOUT_SCHEMA = T.StructType([
 
 def _layout_rows() -> list[tuple]:
     rows = []
-    for field, addr in ABB_HEADER:
-        rows.append(("abb", "header", None, None, field, addr, False))
-    for field, addr in ABB_PARAMS:
-        rows.append(("abb", "param", None, None, field, addr, False))
-    for section, first, last in ABB_SECTIONS:
-        for i, r in enumerate(range(first, last + 1), start=1):
-            for field, col in ABB_POINT_COLUMNS:
-                rows.append(("abb", "point", section, i, field, f"{col}{r}", False))
     for v in (1, 2, 3):
         form = f"barton_v{v}"
         for field, *addrs in BARTON_HEADER:
@@ -122,38 +112,37 @@ def _layout_rows() -> list[tuple]:
 
 
 def layout(spark: SparkSession) -> DataFrame:
-    """Every cell each form reads: a fixed table of a few hundred rows."""
+    """Every cell that each Barton form reads: a fixed table of a few hundred rows."""
     return spark.createDataFrame(_layout_rows(), LAYOUT_SCHEMA)
 
 
 # Cells ----------------------------------------------------------------------------
 
-def distinct_cells(cells: DataFrame) -> DataFrame:
-    """One row per (document, address); repeated rows of a file listed twice are copies."""
-    return cells.dropDuplicates(["doc_id", "address"])
+TITLES = ["B3", "A2", "A1"]
+# All cells that classification and the ABB form read.
+FIXED_CELLS = [*TITLES, *(a for _, a in ABB_HEADER), *(a for _, a in ABB_PARAMS),
+               *(f"{col}{r}" for _, first, last in ABB_SECTIONS for r in range(first, last + 1) for _, col in ABB_POINT_COLUMNS)]
 
 
-def fixed_cells(cells: DataFrame, addresses: list[str]) -> DataFrame:
-    """Text of a few fixed cells per document, one column per address.
+def cell(address: str) -> Column:
+    """The cell at a fixed address of a sheet: a struct of text and num, NULL if empty."""
+    return F.get(F.filter("fixed", lambda c: c["address"] == address), 0)
 
-    The address filter reaches the Parquet scan; the per-document pivot is a hash
-    aggregate with a partial step on every partition.
-    """
-    wanted = cells.where(F.col("address").isin(addresses))
-    return wanted.groupBy("doc_id").agg(
-        *[F.max(F.when(F.col("address") == a, F.col("text"))).alias(a) for a in addresses])
 
+def sheets(files: DataFrame, cells: DataFrame) -> DataFrame:
+    """One row per decoded workbook: its form and the cells at fixed addresses.
 
-def classify(docs: DataFrame, cells: DataFrame) -> DataFrame:
-    """Form of each document: the first title rule that holds, else ``unknown``."""
-    titles = fixed_cells(cells, ["B3", "A2", "A1"])
-    t = docs.select("doc_id").join(titles, "doc_id", "left")
-    form = (F.when(F.col("B3").contains("ABB"), "abb")
-            .when(F.col("B3").contains("Barton"), "barton_v1")
-            .when(F.col("A2").contains("Barton"), "barton_v2")
-            .when(F.col("A1").contains("Barton"), "barton_v3")
-            .otherwise("unknown"))
-    return t.select("doc_id", form.alias("form"))
+    The address filter reaches the scan, so one pass over the cell table serves
+    classification and every ABB output. The form is that of the first title that
+    names one, else ``unknown``.
+    """
+    fixed = (cells.where(F.col("address").isin(FIXED_CELLS)).groupBy("doc_id")
+             .agg(F.collect_set(F.struct("address", "text", "num")).alias("fixed")))
+    b3, a2, a1 = (cell(a)["text"] for a in TITLES)
+    form = (F.when(b3.contains("ABB"), "abb").when(b3.contains("Barton"), "barton_v1")
+            .when(a2.contains("Barton"), "barton_v2").when(a1.contains("Barton"), "barton_v3").otherwise("unknown"))
+    docs = decoded(files, WORKBOOK_SUFFIX).select("doc_id", report_name("path").alias("report_name"), "merged")
+    return docs.join(fixed, "doc_id", "left").withColumn("form", form)
 
 
 def merged_anchor(merged: Column, address: Column) -> Column:
@@ -165,51 +154,27 @@ def merged_anchor(merged: Column, address: Column) -> Column:
     return F.when(first.isNotNull(), cell_address(first["top"], first["left"])).otherwise(address)
 
 
-def read_layout(spark: SparkSession, docs: DataFrame, forms: DataFrame, cells: DataFrame) -> DataFrame:
-    """Every layout cell of every classified document with its text and number.
+def read_layout(spark: SparkSession, sheet: DataFrame, cells: DataFrame) -> DataFrame:
+    """Every layout cell of every Barton form with its text.
 
-    One row per (document, layout entry); an absent cell gives NULL text.
+    One row per (document, layout entry), or more where a file's cells are listed twice;
+    an absent cell gives NULL text.
     """
-    requests = (docs.select("doc_id", "merged").join(forms.where(F.col("form") != "unknown"), "doc_id")
+    requests = (sheet.where(F.col("form").startswith("barton")).select("doc_id", "merged", "form")
                 .join(F.broadcast(layout(spark)), "form"))
     requests = requests.withColumn(
         "read_address", F.when(F.col("merged_read"), merged_anchor(F.col("merged"), F.col("address")))
         .otherwise(F.col("address"))).drop("merged")
-    values = distinct_cells(cells).select("doc_id", F.col("address").alias("read_address"), "text", "num")
+    values = cells.select("doc_id", F.col("address").alias("read_address"), "text")
     return requests.join(values, ["doc_id", "read_address"], "left")
 
 
-def _pivot(reads: DataFrame, keys: list[str], fields: list[str], value: str = "text") -> list[Column]:
-    return [F.max(F.when(F.col("field") == f, F.col(value))).alias(f) for f in fields]
+def _pivot(fields: list[str]) -> list[Column]:
+    return [F.max(F.when(F.col("field") == f, F.col("text"))).alias(f) for f in fields]
 
 
 # ABB ------------------------------------------------------------------------------
 
-def abb_headers(reads: DataFrame) -> DataFrame:
-    """The eleven header fields of each ABB form, as cell text."""
-    fields = [f for f, _ in ABB_HEADER]
-    h = reads.where((F.col("form") == "abb") & (F.col("part") == "header"))
-    return h.groupBy("doc_id").agg(*_pivot(h, ["doc_id"], fields)).select("doc_id", *fields)
-
-
-def abb_params(reads: DataFrame) -> DataFrame:
-    p = reads.where((F.col("form") == "abb") & (F.col("part") == "param"))
-    return p.groupBy("doc_id").agg(
-        F.max(F.when(F.col("field") == "unit", F.col("text"))).alias("unit"),
-        F.max(F.when(F.col("field") == "temperature_unit", F.col("text"))).alias("temperature_unit"),
-        F.max(F.when(F.col("field") == "static_span", F.col("num"))).alias("static_span"),
-        F.max(F.when(F.col("field") == "differential_span", F.col("num"))).alias("differential_span"))
-
-
-def abb_points(reads: DataFrame) -> DataFrame:
-    """Entry, reading and error of every ABB point, as text and as number."""
-    p = reads.where((F.col("form") == "abb") & (F.col("part") == "point"))
-    return p.groupBy("doc_id", "section", "point_no").agg(
-        *_pivot(p, [], ["entry", "reading", "error"]),
-        F.max(F.when(F.col("field") == "entry", F.col("num"))).alias("entry_num"),
-        F.max(F.when(F.col("field") == "error", F.col("num"))).alias("error_num"))
-
-
 def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
@@ -223,86 +188,96 @@ def _limit(section: Column, unit: Column, entry: Column, span: Column) -> Column
     return expr
 
 
-def check_points(points: DataFrame, params: DataFrame) -> DataFrame:
-    """Adds ``failed`` to every point.
+def _span(section: Column) -> Column:
+    return (F.when(section == "Static", F.col("params.static_span"))
+            .when(section == "Differential", F.col("params.differential_span")))
+
+
+def failed(p: Column) -> Column:
+    """Whether a point is out of tolerance.
 
     A pressure point fails when entry, error and span are finite numbers, the unit is
     one of the known systems and ``|error|`` is above the limit for its section, unit
     and share of span. A temperature point fails when the unit is Celsius (U+00BA) and
     ``|error| > 1``. Text, blanks, NaN and other units never fail.
     """
-    p = points.join(params, "doc_id")
-    span = F.when(F.col("section") == "Static", F.col("static_span")) \
-        .when(F.col("section") == "Differential", F.col("differential_span"))
-    entry, error = F.col("entry_num"), F.col("error_num")
+    section, entry, error = p["section"], p["entry"]["num"], p["error"]["num"]
+    span = _span(section)
     pressure = (_finite(entry) & _finite(error) & _finite(span)
-                & (F.abs(error) > _limit(F.col("section"), F.col("unit"), entry, span)))
-    temperature = (F.col("temperature_unit").isin(CELSIUS) & _finite(error)
-                   & (F.abs(error) > TEMPERATURE_LIMIT))
-    failed = F.when(F.col("section") == "Temperature", temperature).otherwise(pressure)
-    return p.withColumn("failed", F.coalesce(failed, F.lit(False)))
-
-
-def abb_reject_reasons(points: DataFrame, params: DataFrame) -> DataFrame:
-    """ABB documents the tolerance check cannot evaluate, with the first reason that applies."""
-    p = points.join(params, "doc_id")
-    span = F.when(F.col("section") == "Static", F.col("static_span")) \
-        .when(F.col("section") == "Differential", F.col("differential_span"))
-    needs_span = (F.col("section").isin("Static", "Differential")
-                  & F.col("unit").isin([u for _, u in ABB_LIMITS])
-                  & F.col("entry_num").isNotNull() & F.col("error_num").isNotNull())
-    missing_span = needs_span & span.isNull()
-    bad_temperature = ((F.col("section") == "Temperature") & F.col("temperature_unit").isin(CELSIUS)
-                       & F.col("error_num").isNull())
-    flags = p.groupBy("doc_id").agg(F.max(F.coalesce(missing_span, F.lit(False))).alias("missing_span"),
-                                    F.max(F.coalesce(bad_temperature, F.lit(False))).alias("bad_temperature"))
-    reason = F.when(F.col("missing_span"), "missing_span").when(F.col("bad_temperature"),
-                                                                  "bad_temperature_error")
-    return flags.select("doc_id", reason.alias("reason")).where(F.col("reason").isNotNull())
-
-
-def point_checks(checked: DataFrame) -> DataFrame:
-    return checked.select("doc_id", "section", "point_no", "entry", "reading", "error", "failed")
-
-
-def number_failures(checked: DataFrame) -> DataFrame:
+                & (F.abs(error) > _limit(section, F.col("params.unit"), entry, span)))
+    temperature = F.col("params.temperature_unit").isin(CELSIUS) & _finite(error) & (F.abs(error) > TEMPERATURE_LIMIT)
+    return F.coalesce(F.when(section == "Temperature", temperature).otherwise(pressure), F.lit(False))
+
+
+def reject_reason(points: str) -> Column:
+    """Why the tolerance check cannot evaluate a form, the first reason that applies; else NULL."""
+    def lacks_span(p: Column) -> Column:
+        return (p["section"].isin("Static", "Differential") & F.col("params.unit").isin([u for _, u in ABB_LIMITS])
+                & p["entry"]["num"].isNotNull() & p["error"]["num"].isNotNull() & _span(p["section"]).isNull())
+
+    def lacks_error(p: Column) -> Column:
+        return (p["section"] == "Temperature") & F.col("params.temperature_unit").isin(CELSIUS) & p["error"]["num"].isNull()
+
+    return F.when(F.exists(points, lacks_span), "missing_span").when(F.exists(points, lacks_error), "bad_temperature_error")
+
+
+def abb_forms(sheet: DataFrame) -> DataFrame:
+    """One row per ABB form: its header fields, its points with ``failed``, and a reject reason or NULL.
+
+    Everything is an expression on the row that ``sheets`` gathered, without joins.
+    """
+    params = [cell(a)["num" if name.endswith("span") else "text"].alias(name) for name, a in ABB_PARAMS]
+    points = [F.struct(F.lit(section).alias("section"), F.lit(i).alias("point_no"), *[cell(f"{col}{r}").alias(f) for f, col in ABB_POINT_COLUMNS])
+              for section, first, last in ABB_SECTIONS for i, r in enumerate(range(first, last + 1), start=1)]
+    return (sheet.where("form = 'abb'")
+            .select("doc_id", "report_name", F.struct(*[cell(a)["text"].alias(f) for f, a in ABB_HEADER]).alias("header"),
+                    F.struct(*params).alias("params"), F.array(*points).alias("points"))
+            .select("doc_id", "report_name", "header", reject_reason("points").alias("reason"),
+                    F.transform("points", lambda p: F.struct(
+                        p["section"].alias("section"), p["point_no"].alias("point_no"),
+                        *[p[f]["text"].alias(f) for f, _ in ABB_POINT_COLUMNS], failed(p).alias("failed"))).alias("points")))
+
+
+def abb_headers(abb: DataFrame) -> DataFrame:
+    """The eleven header fields of each ABB form, as cell text."""
+    return abb.select("doc_id", "header.*")
+
+
+def point_checks(abb: DataFrame) -> DataFrame:
+    """Every point of the forms that can be checked, and whether it failed."""
+    return abb.where("reason IS NULL").select("doc_id", F.inline("points"))
+
+
+def _failures(section: str) -> Column:
+    return F.filter("points", lambda p: p["failed"] & (p["section"] == section))
+
+
+def number_failures(abb: DataFrame) -> DataFrame:
     """Failed points numbered 1..n per document and section, in sheet order."""
-    w = Window.partitionBy("doc_id", "section").orderBy("point_no")
-    return (checked.where("failed").withColumn("failure_no", F.row_number().over(w))
-            .select("doc_id", "section", "failure_no", "entry", "reading", "error"))
+    numbered = [F.transform(_failures(section), lambda p, i: F.struct(
+        p["section"].alias("section"), (i + 1).alias("failure_no"), *[p[f].alias(f) for f, _ in ABB_POINT_COLUMNS]))
+        for section, *_ in ABB_SECTIONS]
+    return abb.where("reason IS NULL").select("doc_id", F.inline(F.concat(*numbered)))
 
 
-def verdicts(checked: DataFrame) -> DataFrame:
+def verdicts(abb: DataFrame) -> DataFrame:
     """Failure counts per section, the largest, and ``Pass`` or ``Fail`` per document."""
-    def count(section: str) -> Column:
-        return F.count_if(F.col("failed") & (F.col("section") == section)).cast("int")
-    v = checked.groupBy("doc_id").agg(count("Static").alias("static_failures"),
-                                      count("Differential").alias("differential_failures"),
-                                      count("Temperature").alias("temperature_failures"))
-    mx = max_failures("static_failures", "differential_failures", "temperature_failures")
-    return v.withColumn("max_failures", mx).withColumn(
-        "verdict", F.when(F.col("max_failures") > 0, "Fail").otherwise("Pass"))
-
-
-ABB_MASTER_POINTS = [f"{s}_{f}" for s in ("static", "differential", "temperature")
-                     for f in ("entry", "reading", "error")]
-
-
-def align_failures(verdict: DataFrame, failures: DataFrame) -> DataFrame:
-    """Rows 1..max(1, largest count) per document, the i-th failure of each section on row i."""
-    rows = verdict.select("doc_id", "verdict", F.explode(
-        F.sequence(F.lit(1), F.greatest(F.lit(1), F.col("max_failures")))).alias("row_no"))
-    side = failures.groupBy("doc_id", F.col("failure_no").alias("row_no")).agg(
-        *[F.max(F.when(F.col("section") == s.capitalize(), F.col(f))).alias(f"{s}_{f}")
-          for s in ("static", "differential", "temperature") for f in ("entry", "reading", "error")])
-    return rows.join(side, ["doc_id", "row_no"], "left")
-
-
-def abb_master(headers: DataFrame, verdict: DataFrame, failures: DataFrame, files: DataFrame) -> DataFrame:
-    aligned = align_failures(verdict, failures)
-    fields = [f for f, _ in ABB_HEADER]
-    m = aligned.join(headers, "doc_id").select("doc_id", "row_no", *fields, "verdict", *ABB_MASTER_POINTS)
-    return with_report_name(m, files, WORKBOOK_SUFFIX)
+    names = [f"{section.lower()}_failures" for section, *_ in ABB_SECTIONS]
+    counts = [F.size(_failures(section)).alias(name) for (section, *_), name in zip(ABB_SECTIONS, names)]
+    return (abb.where("reason IS NULL").select("doc_id", *counts).withColumn("max_failures", max_failures(*names))
+            .withColumn("verdict", F.when(F.col("max_failures") > 0, "Fail").otherwise("Pass")))
+
+
+def abb_master(abb: DataFrame) -> DataFrame:
+    """Header and verdict on rows 1..max(1, largest count), the i-th failure of each section on row i."""
+    sections = [section for section, *_ in ABB_SECTIONS]
+    most = F.greatest(*[F.size(_failures(s)) for s in sections])
+    rows = abb.where("reason IS NULL").select("doc_id", "report_name", "header", *[_failures(s).alias(s) for s in sections],
+                                               most.alias("most"))
+    rows = rows.withColumn("row_no", F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), "most"))))
+    side = [F.get(F.col(s), F.col("row_no") - 1)[f].alias(f"{s.lower()}_{f}") for s in sections for f, _ in ABB_POINT_COLUMNS]
+    return rows.select("doc_id", "report_name", "row_no", "header.*",
+                       F.when(F.col("most") > 0, "Fail").otherwise("Pass").alias("verdict"), *side)
 
 
 # Barton ---------------------------------------------------------------------------
@@ -312,7 +287,7 @@ def barton_headers(reads: DataFrame) -> DataFrame:
     fields = [f for f, *_ in BARTON_HEADER]
     h = reads.where(F.col("form").startswith("barton") & (F.col("part") == "header"))
     version = F.regexp_extract(F.col("form"), r"v([0-9])$", 1).cast("int")
-    return (h.groupBy("doc_id", version.alias("version")).agg(*_pivot(h, [], fields))
+    return (h.groupBy("doc_id", version.alias("version")).agg(*_pivot(fields))
             .select("doc_id", "version", *fields))
 
 
@@ -320,7 +295,7 @@ def merged_cell_values(reads: DataFrame) -> DataFrame:
     """Barton header fields read through merged ranges, one row per document and field."""
     return (reads.where(F.col("form").startswith("barton") & (F.col("part") == "header")
                         & F.col("merged_read"))
-            .select("doc_id", "field", "address", F.col("text").alias("value")))
+            .select("doc_id", "field", "address", F.col("text").alias("value")).distinct())
 
 
 def barton_points(reads: DataFrame) -> DataFrame:
@@ -328,7 +303,7 @@ def barton_points(reads: DataFrame) -> DataFrame:
     p = reads.where(F.col("form").startswith("barton") & (F.col("part") == "point"))
     fields = [f for f in POINT_FIELDS if f != "fail_point"]
     agg = p.groupBy("doc_id", F.col("section").alias("fail_type"), "point_no").agg(
-        *_pivot(p, [], fields),
+        *_pivot(fields),
         F.max(F.when(F.col("field") == "required_1", F.col("text").isNotNull())).alias("required_1"),
         F.max(F.when(F.col("field") == "required_2", F.col("text").isNotNull())).alias("required_2"))
     fail_point = F.when(F.col("fail_type") != "Differential",
@@ -372,42 +347,33 @@ class Corpus:
     def __init__(self, spark: SparkSession, files: DataFrame, cells: DataFrame):
         self.spark, self.files, self.cells = spark, files, cells
         self.candidates = candidates(files, WORKBOOK_SUFFIX)
-        self.docs = decoded(files, WORKBOOK_SUFFIX)
-        self.forms = classify(self.docs, cells)
-        self.reads = read_layout(spark, self.docs, self.forms, cells)
+        self._outputs_of(sheets(files, cells))
+
+    def _outputs_of(self, sheet: DataFrame) -> None:
+        self.sheets, self.forms, self.abb = sheet, sheet.select("doc_id", "form"), abb_forms(sheet)
+        self.reads = read_layout(self.spark, sheet, self.cells)
 
     def fixed(self) -> "Corpus":
-        """Checkpoints the classified forms and layout reads, so several outputs reuse them."""
-        self.forms = self.forms.checkpoint(eager=True)
+        """Checkpoints the sheets and layout reads, so several outputs reuse them."""
+        self._outputs_of(self.sheets.checkpoint(eager=True))
         self.reads = self.reads.checkpoint(eager=True)
         return self
 
-    def abb_parts(self):
-        points, params = abb_points(self.reads), abb_params(self.reads)
-        rejected = abb_reject_reasons(points, params)
-        kept = points.join(rejected, "doc_id", "left_anti")
-        return kept, params, rejected
-
-    def abb_checked(self) -> DataFrame:
-        kept, params, _ = self.abb_parts()
-        return check_points(kept, params)
-
     def abb_master(self) -> DataFrame:
-        checked = self.abb_checked()
-        return abb_master(abb_headers(self.reads), verdicts(checked), number_failures(checked), self.files)
+        return abb_master(self.abb)
 
     def barton_master(self) -> DataFrame:
         return barton_master(barton_headers(self.reads), barton_points(self.reads), self.files)
 
     def rejects(self) -> DataFrame:
         """Candidates that reach no master, with the first reason that applies."""
-        _, _, abb_rejected = self.abb_parts()
+        abb_rejected = self.abb.where("reason IS NOT NULL").select("doc_id", F.col("reason").alias("abb_reason"))
         c = self.candidates.select("doc_id", "path", "decode_error")
         reason = (F.when(F.col("decode_error").isNotNull(), "decode_error")
                   .when(F.col("form") == "unknown", "unknown_form")
                   .otherwise(F.col("abb_reason")))
         joined = (c.join(self.forms, "doc_id", "left")
-                  .join(abb_rejected.withColumnRenamed("reason", "abb_reason"), "doc_id", "left"))
+                  .join(abb_rejected, "doc_id", "left"))
         return (joined.select("doc_id", "path", reason.alias("reason"),
                               F.when(F.col("decode_error").isNotNull(), F.col("decode_error")).alias("detail"))
                 .where(F.col("reason").isNotNull()))

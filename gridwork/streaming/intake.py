@@ -63,7 +63,7 @@ def _new_files(spark: SparkSession, files: DataFrame, suffix: str, routes: str)
     fresh = candidates(files, suffix)
     known = _known(spark, routes)
     if known is not None:
-        fresh = fresh.join(known, "doc_id", "left_anti")
+        fresh = writes.without_known(fresh, known)
     return fresh.checkpoint(eager=True)
 
 

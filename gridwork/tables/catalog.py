@@ -88,5 +88,3 @@ def describe_layer(spark: SparkSession, database: str, tables=None) -> DataFrame
     return spark.createDataFrame(rows, CATALOG_SCHEMA)
 
 
-def show_tables(spark: SparkSession, database: str) -> DataFrame:
-    return spark.sql(f"SHOW TABLES IN {database}")

@@ -91,13 +91,14 @@ def drop_and_append_partitions(spark: SparkSession, df: DataFrame, table: str, b
                                batch: int = 500) -> None:
     """Drops the ``by`` partitions present in ``df`` if they exist, then appends ``df``.
 
-    The partition list is DDL, so its distinct values are brought to the driver in
-    batches; the rows themselves never leave the executors.
+    The partition list is DDL, so the values that both sides have are brought to the
+    driver in batches; the rows themselves never leave the executors.
     """
     if not spark.catalog.tableExists(table):
         overwrite_partitions(spark, df, table, by)
         return
-    values = [r[0] for r in df.select(by).distinct().toLocalIterator()]
+    stored = spark.table(table).select(by).distinct()
+    values = [r[0] for r in df.select(by).distinct().join(stored, by, "left_semi").toLocalIterator()]
     for i in range(0, len(values), batch):
         specs = ", ".join(_partition_spec(by, v) for v in values[i:i + batch])
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
@@ -117,9 +118,14 @@ def create_table_as(spark: SparkSession, df: DataFrame, table: str) -> None:
         spark.catalog.dropTempView(view)
 
 
-def register_view(df: DataFrame, name: str) -> DataFrame:
-    df.createOrReplaceTempView(name)
-    return df
+def without_known(rows: DataFrame, known: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Rows whose ``key`` is not in ``known``.
+
+    ``known`` is first reduced to the keys of ``rows``. For a small batch that is a
+    broadcast of the batch, so a long history is scanned but not shuffled.
+    """
+    met = known.select(key).join(rows.select(key).distinct(), key, "left_semi")
+    return rows.join(met, key, "left_anti")
 
 
 def append_master(spark: SparkSession, rows: DataFrame, table: str, key: str = "doc_id",
@@ -132,9 +138,9 @@ def append_master(spark: SparkSession, rows: DataFrame, table: str, key: str = "
     if spark.catalog.tableExists(table):
         # Another session (a streaming micro-batch) may have appended since this one listed the files.
         spark.catalog.refreshTable(table)
-        new = new.join(spark.table(table).select(key), key, "left_anti")
+        new = without_known(new, spark.table(table), key)
     if known is not None:
-        new = new.join(known.select(key), key, "left_anti")
+        new = without_known(new, known, key)
     if spark.catalog.tableExists(table):
         new.select(*spark.table(table).columns).write.insertInto(table, overwrite=False)
     else:
@@ -149,5 +155,10 @@ def export_master(df: DataFrame, path: str) -> None:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Reads an exported CSV folder back, every value as text."""
-    return spark.read.options(**CSV_ROUND_TRIP).csv(path, header=True, multiLine=True)
+    """Reads an exported CSV folder back, every value as text.
+
+    A field without quotes is NULL and a quoted empty one is empty text. The reader
+    tells them apart only if NULL has a marker that no text holds.
+    """
+    options = CSV_ROUND_TRIP | {"nullValue": "\uffff", "emptyValue": ""}
+    return spark.read.options(**options).csv(path, header=True, multiLine=True)
