@@ -89,6 +89,12 @@ def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return starts, ends, np.searchsorted(bounds, starts, "right") - 1
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Sorting beats the hash table of ``np.unique`` by far here."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and text number of each word, with A-Z in lower case."""
     starts, ends, text = words(data, bounds)
@@ -118,5 +124,4 @@ def shingles(data: np.ndarray, bounds: np.ndarray, n: int) -> Iterator[tuple[int
             if b - a < n:
                 yield at + k, sequence_hashes(hashes[a:b], b - a)
             else:
-                own = np.sort(grams[a:b - n + 1])
-                yield at + k, own[np.r_[True, own[1:] != own[:-1]]]
+                yield at + k, distinct(grams[a:b - n + 1])

@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from gridwork.llm.arrays import mix, powers, prefix_sums, runs, span_hashes, text_bytes
+from gridwork.llm.arrays import distinct, mix, powers, prefix_sums, runs, span_hashes, text_bytes
 
 EXACT, ALIKE, GRAM = 8, 128, 8
 LANES = np.arange(1, EXACT + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
@@ -53,7 +53,7 @@ def vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         owner = np.repeat(np.arange(len(starts)), grams)
         begin = np.arange(len(owner)) + np.repeat(starts - (np.cumsum(grams) - grams), grams)
         hashes = mix((sums[begin + k[owner]] - sums[begin]) * powers(len(data))[1][begin])
-        key = np.unique((owner.astype(np.uint64) << np.uint64(36)) | (hashes >> np.uint64(28)))
+        key = distinct((owner.astype(np.uint64) << np.uint64(36)) | (hashes >> np.uint64(28)))
         owner, hashes = text[(key >> np.uint64(36)).astype(np.int64)], key
         lane = owner * ALIKE + (hashes >> np.uint64(8)).astype(np.int64) % ALIKE
         sign = (hashes & np.uint64(1)).astype(np.float64) * 2 - 1

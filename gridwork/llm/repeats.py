@@ -28,7 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridwork.llm.arrays import powers, prefix_sums, runs, span_hashes, text_bytes
-from gridwork.llm.staging import partitions
+
+
+# Text per block. A task holds one block at a time, and about 20 times its size in work arrays.
+BLOCK_BYTES = 6_000_000
+ZSTD = pa.Codec("zstd")
 
 
 class Fragments(NamedTuple):
@@ -153,7 +157,7 @@ def _send_fragments(docs: pa.Table, shared: pa.Table, length: int, buckets: int)
     rows = _packed(bucket[keep], "bucket", content=content[keep], first=owner[keep], several=several,
                    size=size[keep].astype(np.int32))
     edge = _starts(bucket[keep])
-    texts = [b"".join(text[k] for k in keep[a:b]) for a, b in zip(edge, np.append(edge[1:], len(keep)), strict=True)]
+    texts = [ZSTD.compress(b"".join(text[k] for k in keep[a:b]), asbytes=True) for a, b in zip(edge, np.append(edge[1:], len(keep)), strict=True)]
     rows = rows.append_column("text", pa.array(texts, pa.binary()))
     rows = rows.append_column("block", pa.array(np.full(len(rows), docs["block"][0].as_py(), np.int32)))
     return rows.select(FRAGMENTS.names)
@@ -258,7 +262,8 @@ def _find_repeats(table: pa.Table, length: int) -> pa.Table:
     first, _ = _unpacked(table["first"], np.int64)
     several, _ = _unpacked(table["several"], np.bool_)
     size, _ = _unpacked(table["size"], np.int32)
-    data, _ = _unpacked(table["text"], np.uint8)
+    total = np.bincount(row, size, len(table)).astype(np.int64).tolist()
+    data = np.frombuffer(b"".join(ZSTD.decompress(x.as_buffer(), n, asbytes=True) for x, n in zip(table["text"], total, strict=True)), np.uint8)
     ends = np.cumsum(size.astype(np.int64))
     order = np.lexsort((first, content))
     new = _starts(content[order])
@@ -325,7 +330,8 @@ def _remove(docs: pa.Table, repeats: pa.Table, length: int) -> pa.Table:
                      "n_spans": pa.array(spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, digest_only: bool = False, carried: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, digest_only: bool = False, carried: Sequence[str] = (),
+                   block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cuts out of each text every byte of a ``length``-byte string that an earlier document holds.
 
     Takes doc_id and text; of the other columns, those in ``carried`` are returned as well.
@@ -334,13 +340,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, digest_only: bool = False,
     Returns per row: doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and
     kept, the remaining text without characters that lost some of their bytes, or with
     ``digest_only`` kept_sha256, the digest of all remaining bytes. A null text counts as empty. Rows without a doc_id are left out;
-    rows that repeat a doc_id remove nothing from each other.
+    rows that repeat a doc_id remove nothing from each other. Larger blocks
+    (``block_bytes``) shuffle less and take more memory per task.
     """
     if length < 8:
         raise ValueError("length must be at least 8 bytes")
     last = "kept_sha256" if digest_only else "kept"
-    n = partitions(docs)
-    docs = docs.where("doc_id IS NOT NULL").select(
+    docs = docs.where("doc_id IS NOT NULL")
+    n = max(1, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes)
+    docs = docs.select(
         F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("block"), F.col("doc_id").cast("long").alias("doc_id"), "text",
         *(F.col(c).alias(f"carried_{c}") for c in carried))
     blocks = docs.groupBy("block")

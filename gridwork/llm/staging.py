@@ -16,8 +16,3 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     path = work_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def partitions(df: DataFrame) -> int:
-    """The session's shuffle partition count, which is sized with the input."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

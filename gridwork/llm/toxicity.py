@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridwork.llm.arrays import mix, prefix_sums, runs, span_hashes, text_bytes, words
+from gridwork.llm.arrays import distinct, mix, prefix_sums, runs, span_hashes, text_bytes, words
 from gridwork.llm.decontamination import SIGNS
 
 # Groups that neutral texts name as well.
@@ -46,7 +46,7 @@ def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             found.append(mix(span_hashes(sums, starts[long], starts[long] + k) + np.uint64(k)))
             owner.append(text[long])
         key = (np.concatenate(owner).astype(np.uint64) << np.uint64(BITS)) | (np.concatenate(found) >> np.uint64(64 - BITS))
-        key = np.unique(key)
+        key = distinct(key)
         yield (key >> np.uint64(BITS)).astype(np.int32) + at, (key & np.uint64((1 << BITS) - 1)).astype(np.int32)
 
 

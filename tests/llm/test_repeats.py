@@ -46,7 +46,7 @@ def made_up_texts(seed):
 def test_removed_bytes_equal_those_of_a_full_search(spark, seed, length):
     rows = made_up_texts(seed)
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in rows], "doc_id long, text string, block int, first string")
-    got = {r.doc_id: tuple(r)[1:] for r in remove_repeats(docs, length, digest_only=True).collect()}
+    got = {r.doc_id: tuple(r)[1:] for r in remove_repeats(docs, length, digest_only=True, block_bytes=1500).collect()}
     assert got == expected(rows, length)
 
 
