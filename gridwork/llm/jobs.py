@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridwork.jobs import table
 from gridwork.llm import decontamination, html, packing, tokens, toxicity
 from gridwork.llm.ngram_join import similar_documents
+from gridwork.llm.passages import shared_passages
 from gridwork.llm.repeats import remove_repeats
 
 # A document counts as toxic from this score on.
@@ -37,6 +38,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return similar_documents(table(spark, folder, "documents"), words=3, percent=90)
 
 
+def fuzzy_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 30 words or more that a document shares with an earlier one, at least 80 % alike."""
+    return shared_passages(table(spark, folder, "documents"), min_words=30, likeness=0.8)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that an earlier one holds."""
     return remove_repeats(table(spark, folder, "documents"), length=50, digest_only=True)
