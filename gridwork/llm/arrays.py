@@ -125,3 +125,36 @@ def shingles(data: np.ndarray, bounds: np.ndarray, n: int) -> Iterator[tuple[int
                 yield at + k, sequence_hashes(hashes[a:b], b - a)
             else:
                 yield at + k, distinct(grams[a:b - n + 1])
+
+
+def group_starts(*keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of the sorted keys begins."""
+    new = np.ones(len(keys[0]), bool)
+    if len(new):
+        new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    return np.flatnonzero(new)
+
+
+def packed_by(owner: np.ndarray, name: str, **columns: np.ndarray) -> pa.Table:
+    """One row per value of ``owner``, with the values of each column as bytes."""
+    order = np.argsort(owner, kind="stable")
+    owner = owner[order]
+    first = group_starts(owner)
+    to = np.append(first, len(owner))[1:]
+    out = {name: pa.array(owner[first].astype(np.int32))}
+    for column, values in columns.items():
+        values = values[order]
+        out[column] = pa.array([values[a:b].tobytes() for a, b in zip(first, to, strict=True)], pa.binary())
+    return pa.table(out)
+
+
+def unpacked(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all rows, and the row number of each."""
+    parts = [np.frombuffer(x.as_buffer(), kind) for x in column]
+    return (np.concatenate([np.empty(0, kind), *parts]),
+            np.repeat(np.arange(len(parts)), [len(p) for p in parts]))
+
+
+def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """first[0], first[0] + 1, ... count[0] values, then those of the next range."""
+    return np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)

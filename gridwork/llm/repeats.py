@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridwork.llm.arrays import powers, prefix_sums, runs, span_hashes, text_bytes
+from gridwork.llm.arrays import group_starts, packed_by, powers, prefix_sums, ranges, runs, span_hashes, text_bytes, unpacked
 
 
 # Text per block. A task holds one block at a time, and about 20 times its size in work arrays.
@@ -79,61 +79,33 @@ def fragments(texts: pa.ChunkedArray, length: int) -> Iterator[tuple[int, Fragme
         yield at, Fragments(text, start, end, seeds[first], span_hashes(sums, start, end), data, bounds)
 
 
-def _starts(*keys: np.ndarray) -> np.ndarray:
-    """Where a new combination of the sorted keys begins."""
-    new = np.ones(len(keys[0]), bool)
-    if len(new):
-        new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
-    return np.flatnonzero(new)
-
-
-def _packed(owner: np.ndarray, name: str, **columns: np.ndarray) -> pa.Table:
-    """One row per value of ``owner``, with the values of each column as bytes."""
-    order = np.argsort(owner, kind="stable")
-    owner = owner[order]
-    first = _starts(owner)
-    to = np.append(first[1:], len(owner))
-    out = {name: pa.array(owner[first].astype(np.int32))}
-    for column, values in columns.items():
-        values = values[order]
-        out[column] = pa.array([values[a:b].tobytes() for a, b in zip(first, to, strict=True)], pa.binary())
-    return pa.table(out)
-
-
-def _unpacked(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all rows, and the row number of each."""
-    parts = [np.frombuffer(x.as_buffer(), kind) for x in column]
-    return (np.concatenate([np.empty(0, kind), *parts]),
-            np.repeat(np.arange(len(parts)), [len(p) for p in parts]))
-
-
 def _send_seeds(docs: pa.Table, length: int, buckets: int) -> pa.Table:
     ids = np.asarray(docs["doc_id"])
     seed, owner = map(np.concatenate, zip(*((f.seed, ids[f.text + at]) for at, f in fragments(docs["text"], length)), strict=True))
     order = np.argsort(seed, kind="stable")
     seed, owner = seed[order], owner[order]
-    first = _starts(seed)
+    first = group_starts(seed)
     several = (np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)) if len(first) else first > 0
     seed = seed[first]
-    out = _packed((seed % np.uint64(buckets)).astype(np.int64), "bucket", seeds=seed, several=several)
+    out = packed_by((seed % np.uint64(buckets)).astype(np.int64), "bucket", seeds=seed, several=several)
     return out.append_column("block", pa.array(np.full(len(out), docs["block"][0].as_py(), np.int32)))
 
 
 def _shared_seeds(table: pa.Table) -> pa.Table:
     """Returns to each block those of its seeds that several documents hold."""
-    seed, row = _unpacked(table["seeds"], np.uint64)
-    several, _ = _unpacked(table["several"], np.bool_)
+    seed, row = unpacked(table["seeds"], np.uint64)
+    several, _ = unpacked(table["several"], np.bool_)
     order = np.argsort(seed, kind="stable")
-    first = _starts(seed[order])
+    first = group_starts(seed[order])
     count = np.diff(np.append(first, len(seed)))
     shared = np.empty(len(seed), bool)
     shared[order] = np.repeat((count > 1) | np.logical_or.reduceat(several[order], first), count)
-    return _packed(np.asarray(table["block"])[row[shared]], "block", seeds=seed[shared])
+    return packed_by(np.asarray(table["block"])[row[shared]], "block", seeds=seed[shared])
 
 
 def _send_fragments(docs: pa.Table, shared: pa.Table, length: int, buckets: int) -> pa.Table:
     """The distinct fragments of a block under shared seeds, each with its first document."""
-    wanted = np.sort(_unpacked(shared["seeds"], np.uint64)[0])
+    wanted = np.sort(unpacked(shared["seeds"], np.uint64)[0])
     ids = np.asarray(docs["doc_id"]) if len(docs) else np.empty(0, np.int64)
     content, seed, owner, size, text = [], [], [], [], []
     if len(wanted):
@@ -150,13 +122,13 @@ def _send_fragments(docs: pa.Table, shared: pa.Table, length: int, buckets: int)
     content, seed, owner, size = map(np.concatenate, (content, seed, owner, size))
     bucket = (seed % np.uint64(buckets)).astype(np.int64)
     order = np.lexsort((owner, content, bucket))
-    first = _starts(content[order])
+    first = group_starts(content[order])
     last = np.append(first[1:], len(order)) - 1
     keep = order[first]
     several = owner[keep] != owner[order[last]]
-    rows = _packed(bucket[keep], "bucket", content=content[keep], first=owner[keep], several=several,
+    rows = packed_by(bucket[keep], "bucket", content=content[keep], first=owner[keep], several=several,
                    size=size[keep].astype(np.int32))
-    edge = _starts(bucket[keep])
+    edge = group_starts(bucket[keep])
     texts = [ZSTD.compress(b"".join(text[k] for k in keep[a:b]), asbytes=True) for a, b in zip(edge, np.append(edge[1:], len(keep)), strict=True)]
     rows = rows.append_column("text", pa.array(texts, pa.binary()))
     rows = rows.append_column("block", pa.array(np.full(len(rows), docs["block"][0].as_py(), np.int32)))
@@ -190,7 +162,7 @@ def suffix_array(data: np.ndarray, start: np.ndarray, end: np.ndarray, length: i
         key = word(order, depth)
         by = np.lexsort((key, group)) if depth else np.argsort(key)
         order, group, key = order[by], group[by], key[by]
-        new = _starts(group, key)
+        new = group_starts(group, key)
         count = np.diff(np.append(new, len(order)))
         group = np.repeat(np.arange(len(new)), count)
         if depth < sure:
@@ -251,22 +223,17 @@ def maximal_repeats(common: np.ndarray, before: np.ndarray, low: np.ndarray, hig
     return np.array(found, np.int64).reshape(-1, 4)
 
 
-def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """first[0], first[0] + 1, ... count[0] values, then those of the next range."""
-    return np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
-
-
 def _find_repeats(table: pa.Table, length: int) -> pa.Table:
     """Returns to each block the repeats in its fragments: where, how long, first document."""
-    content, row = _unpacked(table["content"], np.uint64)
-    first, _ = _unpacked(table["first"], np.int64)
-    several, _ = _unpacked(table["several"], np.bool_)
-    size, _ = _unpacked(table["size"], np.int32)
+    content, row = unpacked(table["content"], np.uint64)
+    first, _ = unpacked(table["first"], np.int64)
+    several, _ = unpacked(table["several"], np.bool_)
+    size, _ = unpacked(table["size"], np.int32)
     total = np.bincount(row, size, len(table)).astype(np.int64).tolist()
     data = np.frombuffer(b"".join(ZSTD.decompress(x.as_buffer(), n, asbytes=True) for x, n in zip(table["text"], total, strict=True)), np.uint8)
     ends = np.cumsum(size.astype(np.int64))
     order = np.lexsort((first, content))
-    new = _starts(content[order])
+    new = group_starts(content[order])
     count = np.diff(np.append(new, len(order)))
     own = order[new]
     kind = np.empty(len(order), np.int64)
@@ -278,13 +245,13 @@ def _find_repeats(table: pa.Table, length: int) -> pa.Table:
     windows = size[own].astype(np.int64) - length + 1
     fragment = np.repeat(np.arange(len(own)), windows)
     end = ends[own][fragment]
-    start = _ranges(ends[own] - size[own], windows)
+    start = ranges(ends[own] - size[own], windows)
     sorted_, common = suffix_array(data, start, end, length)
     of, edge = fragment[sorted_], start[sorted_] == (ends - size)[own][fragment[sorted_]]
     before = np.where(edge, -1, data[np.maximum(start[sorted_] - 1, 0)].astype(np.int64))
     groups = maximal_repeats(common, before, low[of], high[of])
     width = groups[:, 1] - groups[:, 0]
-    member = _ranges(groups[:, 0], width)
+    member = ranges(groups[:, 0], width)
     whole = np.flatnonzero(low != high)
     which = np.concatenate([of[member], whole])
     offset = np.concatenate([(start[sorted_] - (ends - size)[own][of])[member], np.zeros(len(whole), np.int64)])
@@ -294,19 +261,19 @@ def _find_repeats(table: pa.Table, length: int) -> pa.Table:
     by = np.argsort(which, kind="stable")
     have = np.bincount(which, minlength=len(own))
     copies = np.repeat(np.arange(len(kind)), have[kind])
-    pick = by[_ranges((np.cumsum(have) - have)[kind], have[kind])]
+    pick = by[ranges((np.cumsum(have) - have)[kind], have[kind])]
     later = several[copies] | (first[copies] > earliest[pick])
     copies, pick = copies[later], pick[later]
-    return _packed(np.asarray(table["block"])[row[copies]], "block", content=content[copies],
+    return packed_by(np.asarray(table["block"])[row[copies]], "block", content=content[copies],
                    offset=offset[pick].astype(np.int32), size=long[pick].astype(np.int32), first=earliest[pick])
 
 
 def _remove(docs: pa.Table, repeats: pa.Table, length: int) -> pa.Table:
     """Marks the repeats of a block in its texts and cuts them out."""
-    content, _ = _unpacked(repeats["content"], np.uint64)
-    offset, _ = _unpacked(repeats["offset"], np.int32)
-    size, _ = _unpacked(repeats["size"], np.int32)
-    first, _ = _unpacked(repeats["first"], np.int64)
+    content, _ = unpacked(repeats["content"], np.uint64)
+    offset, _ = unpacked(repeats["offset"], np.int32)
+    size, _ = unpacked(repeats["size"], np.int32)
+    first, _ = unpacked(repeats["first"], np.int64)
     order = np.argsort(content, kind="stable")
     content, offset, size, first = content[order], offset[order], size[order], first[order]
     ids = np.asarray(docs["doc_id"]) if len(docs) else np.empty(0, np.int64)
@@ -314,7 +281,7 @@ def _remove(docs: pa.Table, repeats: pa.Table, length: int) -> pa.Table:
     for at, f in fragments(docs["text"], length) if len(docs) else ():
         a = np.searchsorted(content, f.content, "left")
         count = np.searchsorted(content, f.content, "right") - a
-        pick, where = _ranges(a, count), np.repeat(np.arange(len(a)), count)
+        pick, where = ranges(a, count), np.repeat(np.arange(len(a)), count)
         later = first[pick] < ids[f.text[where] + at]
         begin = f.start[where[later]] + offset[pick[later]]
         depth = (np.bincount(begin, minlength=len(f.data) + 1)

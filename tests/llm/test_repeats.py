@@ -56,3 +56,10 @@ def test_kept_bytes_and_empty_table(spark):
     assert sorted((r.doc_id, r.kept) for r in remove_repeats(docs).collect()) == [
         (2, text), (2, text), (5, "new ")]
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("texts", [["short", "", None], ["one text of more than fifty bytes that no other document holds at all", "short"]])
+def test_nothing_to_remove(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted((r.doc_id, r.n_removed, r.kept) for r in remove_repeats(docs).collect()) == [
+        (i, 0, t or "") for i, t in enumerate(texts)]
