@@ -25,7 +25,7 @@ from gridwork.llm.decontamination import SIGNS
 IDENTITIES = ("women", "men", "muslims", "christians", "jews", "hindus", "atheists", "blacks", "whites", "asians",
               "africans", "americans", "mexicans", "immigrants", "refugees", "gays", "lesbians", "teenagers", "veterans")
 BITS = 22
-BEGINNINGS = (3, 4, 5, 6)
+BEGINNINGS = (3, 4, 5, 6, 7, 8)
 
 
 class Model(NamedTuple):
@@ -68,7 +68,7 @@ def train(texts: pa.Array, labels: np.ndarray, identities: Sequence[str] = IDENT
     bad = np.bincount(column, labels[row], 1 << BITS)
     good = np.bincount(column, minlength=1 << BITS) - bad
     odds = np.log((bad + 0.5) / (positive - bad + 0.5)) - np.log((good + 0.5) / (n - positive - good + 0.5))
-    telling = np.flatnonzero((np.abs(odds) / np.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5)) > 2.5) & (bad + good >= 3))
+    telling = np.flatnonzero((np.abs(odds) / np.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5)) > 3) & (bad + good >= 3))
     if not len(telling):
         return nothing
     place = np.full(1 << BITS, -1)
