@@ -115,8 +115,10 @@ def store_presentation(spark: SparkSession, layers: catalog.Layers, race_results
     """Stores race results, and the standings over them, as new tables of the presentation layer."""
     catalog.ensure_layer(spark, layers, "presentation")
     name = layers.table("presentation", "race_results")
-    writes.overwrite_partitions(spark, race_results, name, racing.FACT_PARTITION)
-    if standings:
+    if not standings:
+        writes.overwrite_partitions(spark, race_results, name, racing.FACT_PARTITION)
+    else:
+        racing.store_races(spark, race_results, name)
         rr = spark.table(name)
         writes.overwrite_partitions(spark, racing.driver_standings(rr), layers.table("presentation", "driver_standings"),
                                     racing.STANDINGS_PARTITION)
@@ -303,7 +305,7 @@ def refresh_standings(spark: SparkSession, folder: str, file_date: str | None =
         store_presentation(spark, layers, racing.history_race_results(
             {n: df.where(F.col("file_date") < d) for n, df in history.items()}))
         new = racing.history_race_results({n: rel.filter_delivery(df, d) for n, df in history.items()})
-        writes.overwrite_partitions(spark, new, layers.table("presentation", "race_results"), racing.FACT_PARTITION)
+        racing.store_races(spark, new, layers.table("presentation", "race_results"))
     return racing.refresh_standings(spark, layers, d).select(
         "race_year", "driver_name", "driver_nationality", "team_name", "total_points", "wins", "rank")
 

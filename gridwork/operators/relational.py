@@ -122,8 +122,10 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str = "file
     a hot key's rows at once. Keys match NULL-safely, so a NULL key is a key of its own.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    # Of the few distinct versions per key; the maximum of a text column can't be hashed over all rows.
-    versions = df.select(*[F.col(k).alias(f"__{k}") for k in keys], F.col(version).alias("__version")).distinct()
+    # Spark sorts for the maximum of a text column, so rows are first reduced to the few versions per key by
+    # hashing. The filter on their count keeps the optimizer from merging both aggregates into one that sorts all rows.
+    versions = (df.groupBy(*[F.col(k).alias(f"__{k}") for k in keys], F.col(version).alias("__version"))
+                .agg(F.count("*").alias("__rows")).where("__rows > 0"))
     latest = versions.groupBy(*[f"__{k}" for k in keys]).agg(F.max("__version").alias("__latest"))
     cond = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys] + [F.col(version) == F.col("__latest")]
     return df.join(latest, cond, "left_semi")

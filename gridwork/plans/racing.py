@@ -134,10 +134,37 @@ def store_dataset(spark: SparkSession, layers: catalog.Layers, dataset: str, df:
     table = layers.table("processed", dataset)
     if DATASETS[dataset].kind == "dimension":
         writes.overwrite_table(df, table)
+    elif dataset == "results":
+        store_races(spark, df, table)
     else:
         writes.overwrite_partitions(spark, df, table, FACT_PARTITION)
 
 
+def store_races(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Replaces the races in ``df``, and lists in a small table beside it which delivery held which race.
+
+    The list is written first and only grows, so it never lacks a stored race.
+    """
+    listed = f"{table}_delivered"
+    races = df.select("race_id", *[c for c in df.columns if c == "race_year"], "file_date").distinct()
+    if spark.catalog.tableExists(listed):
+        known = spark.table(listed)
+        races = races.join(known, known.columns, "left_anti").select(known.columns)
+        races.write.insertInto(listed)
+    else:
+        races.write.format("parquet").partitionBy("file_date").saveAsTable(listed)
+    writes.overwrite_partitions(spark, df, table, FACT_PARTITION)
+
+
+def delivered_rows(spark: SparkSession, table: str, file_date: str) -> DataFrame:
+    """One delivery's rows of a table written by ``store_races``.
+
+    The join with the list of its races lets Spark open their folders only.
+    """
+    races = rel.filter_delivery(spark.table(f"{table}_delivered"), file_date).select("race_id")
+    return rel.filter_delivery(spark.table(table), file_date).join(races, "race_id", "left_semi")
+
+
 def load_delivery(spark: SparkSession, layers: catalog.Layers, delivery: Delivery, source: str,
                   at=None) -> DataFrame:
     """Loads all eight datasets of a delivery in order, then returns stored result rows per race.
@@ -190,7 +217,7 @@ def race_results_for_delivery(spark: SparkSession, layers: catalog.Layers, file_
     def t(name: str) -> DataFrame:
         return spark.table(layers.table("processed", name))
 
-    results = rel.filter_delivery(t("results"), file_date)
+    results = delivered_rows(spark, layers.table("processed", "results"), file_date)
     return race_results(results, t("races"), t("circuits"), t("drivers"), t("constructors"), at)
 
 
@@ -198,7 +225,7 @@ def store_race_results(spark: SparkSession, layers: catalog.Layers, file_date: s
     """Replaces the delivery's race partitions of presentation.race_results."""
     catalog.ensure_layer(spark, layers, "presentation")
     df = race_results_for_delivery(spark, layers, file_date, at)
-    writes.overwrite_partitions(spark, df, layers.table("presentation", "race_results"), FACT_PARTITION)
+    store_races(spark, df, layers.table("presentation", "race_results"))
 
 
 def presentation_race_results(race_results_all: DataFrame) -> DataFrame:
@@ -236,14 +263,16 @@ def seasons_touched(race_results_of_delivery: DataFrame) -> DataFrame:
 def refresh_standings(spark: SparkSession, layers: catalog.Layers, file_date: str) -> DataFrame:
     """Recomputes and stores driver and team standings for the seasons a delivery touched.
 
-    The touched seasons select the stored race results through a semi join, so no list
-    of seasons is collected; untouched seasons keep their stored partitions.
+    The touched seasons select the stored race results through semi joins, so no list
+    of seasons is collected and only their races' folders are read; untouched seasons
+    keep their stored partitions.
     Returns the refreshed driver standings.
     """
     catalog.ensure_layer(spark, layers, "presentation")
-    rr = spark.table(layers.table("presentation", "race_results"))
-    touched = seasons_touched(rel.filter_delivery(rr, file_date))
-    in_scope = rr.join(touched, "race_year", "left_semi")
+    stored = layers.table("presentation", "race_results")
+    touched = seasons_touched(delivered_rows(spark, stored, file_date))
+    races = spark.table(f"{stored}_delivered").join(touched, "race_year", "left_semi").select("race_id")
+    in_scope = spark.table(stored).join(races, "race_id", "left_semi").join(touched, "race_year", "left_semi")
     drivers = driver_standings(in_scope)
     teams = constructor_standings(in_scope)
     writes.overwrite_partitions(spark, drivers, layers.table("presentation", "driver_standings"),
@@ -381,9 +410,11 @@ def lap_time_pace(lap_times: DataFrame) -> DataFrame:
 
     Laps without a time still count as completed. The median is exact (interpolated
     between the two middle laps when their number is even); its aggregation buffer
-    holds the distinct lap times of one driver in one race.
+    holds the distinct lap times of one driver in one race. Rows are shuffled once, by
+    race and driver, for both the removal of copies and the summary.
     """
-    laps = final_distinct(lap_times, ["race_id", "driver_id", "lap"])
+    laps = (final_facts(lap_times).select("race_id", "driver_id", "lap", "milliseconds")
+            .repartition("race_id", "driver_id").dropDuplicates(["race_id", "driver_id", "lap"]))
     return (laps.groupBy("race_id", "driver_id")
             .agg(F.count(F.lit(1)).alias("laps_completed"),
                  F.count("milliseconds").alias("timed_laps"),

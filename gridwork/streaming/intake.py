@@ -19,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridwork.plans import inspections as ins
@@ -111,15 +112,18 @@ def _stream(spark: SparkSession, landing: str, schema, max_files: int):
             .parquet(landing))
 
 
-def start_workbook_stream(spark: SparkSession, intake: Intake, landing: str, cells: DataFrame, schema,
-                          checkpoint: str, max_files: int = 64, available_now: bool = True) -> StreamingQuery:
-    """Takes workbook listings as Parquet files arrive in ``landing``; ``cells`` is the decoded cell table.
+def start_workbook_stream(spark: SparkSession, intake: Intake, landing: str, schema, checkpoint: str,
+                          max_files: int = 64, available_now: bool = True) -> StreamingQuery:
+    """Takes decoded workbooks as Parquet files arrive in ``landing``.
 
-    The file source records processed files in ``checkpoint``; each micro-batch
-    runs the idempotent intake step, so a restart resumes without loss or copies.
+    Each row is a workbook with its ``cells``, an array of (address, text, num), so a
+    micro-batch reads no cells but its own. The file source records processed files in
+    ``checkpoint``; each micro-batch runs the idempotent intake step, so a restart
+    resumes without loss or copies.
     """
     def batch(df: DataFrame, _batch_id: int) -> None:
-        take_workbooks(df.sparkSession, intake, df, cells)
+        cells = df.select("doc_id", F.inline("cells"))
+        take_workbooks(df.sparkSession, intake, df.drop("cells"), cells)
 
     writer = (_stream(spark, landing, schema, max_files).writeStream.foreachBatch(batch)
               .option("checkpointLocation", checkpoint))
@@ -139,7 +143,6 @@ def start_report_stream(spark: SparkSession, intake: Intake, landing: str, schem
     return writer.start()
 
 
-
 def start_upload_stream(spark: SparkSession, intake: Intake, uploads: str, checkpoint: str,
                         max_files: int = 64, available_now: bool = True) -> StreamingQuery:
     """Takes ``.xlsx`` files as they are uploaded under ``uploads``, decoding each micro-batch's files.

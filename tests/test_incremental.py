@@ -1,5 +1,6 @@
 """Deliveries taken one by one, and small helpers with expected values written out."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from gridwork.jobs import table
 from gridwork.operators import relational as rel
 from gridwork.plans import racing
 from gridwork.session import work_folder
-from gridwork.tables import writes
+from gridwork.tables import catalog, writes
 
 
 def rows(df):
@@ -38,6 +39,39 @@ def test_standings_after_each_delivery(spark, sf0001):
     assert {r.table_name: r for r in again} == past
 
 
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_delivery_opens_its_race_folders_only(spark, sf0001):
+    d = jobs.latest_delivery(spark, sf0001)
+    layers = jobs.fresh_layers(spark, "pruned")
+    jobs.race_results(spark, sf0001, d).count()
+    for name, df in jobs.shaped(spark, sf0001).items():
+        racing.store_dataset(spark, layers, name, rel.filter_delivery(df, d))
+    found = racing.race_results_for_delivery(spark, layers, d)
+    assert "dynamicpruningexpression(race_id" in physical_plan(found)
+    assert found.count() == rel.filter_delivery(jobs.race_results(spark, sf0001, d), d).count() > 0
+
+
+def test_a_delivery_sent_again_in_part_keeps_its_other_races(spark):
+    layers = jobs.fresh_layers(spark, "again")
+    table_name = layers.table("processed", "results")
+    catalog.ensure_layer(spark, layers, "processed")
+    kind = "points double, file_date string, race_id long"
+    racing.store_races(spark, spark.createDataFrame([(1.0, "2026-01-01", 1), (2.0, "2026-01-01", 2)], kind), table_name)
+    racing.store_races(spark, spark.createDataFrame([(3.0, "2026-01-01", 2)], kind), table_name)
+    racing.store_races(spark, spark.createDataFrame([(4.0, "2026-02-01", 3)], kind), table_name)
+    assert rows(racing.delivered_rows(spark, table_name, "2026-01-01").select("race_id", "points")) == [(1.0, 1), (3.0, 2)]
+
+
+def test_lap_pace_shuffles_laps_once_and_does_not_sort_them(spark, sf0001):
+    plan = physical_plan(jobs.lap_time_pace(spark, sf0001))
+    assert len(re.findall(r"Exchange hashpartitioning\(race_id#\w+, driver_id", plan)) == 1
+    # What is sorted to find the latest delivery has been reduced to one row per race and delivery.
+    assert plan.count("Sort [") == 2 and plan.rindex("Sort [") < plan.index("Filter (__rows")
+
+
 def test_column_letters_and_back(spark):
     known = {1: "A", 26: "Z", 27: "AA", 702: "ZZ", 703: "AAA", 16384: "XFD"}
     df = spark.createDataFrame([(n,) for n in known], "n int").select("n", column_letters("n").alias("letters"))
