@@ -37,3 +37,13 @@ def test_matches_reference_sql(spark, data_root, folder_name, name, sql, ignore)
     if ignore:
         expected = expected.assign(**{c: None for c in ignore})[list(got.columns)]
     assert_same_rows(got, expected, ignore=ignore)
+
+
+def test_processed_layer_catalog(spark, sf0001):
+    found = jr.processed_layer_catalog(spark, sf0001).collect()
+    assert {(r.table_name, r.column_name) for r in found if r.is_partition} == {
+        (name, "race_id") for name in ("results", "pit_stops", "lap_times", "qualifying")}
+    pit_stops = sorted((r.ordinal, r.column_name, r.data_type) for r in found if r.table_name == "pit_stops")
+    assert pit_stops == [(1, "driver_id", "bigint"), (2, "stop", "string"), (3, "lap", "int"), (4, "time", "string"),
+                         (5, "duration", "string"), (6, "milliseconds", "int"), (7, "ingestion_date", "timestamp"),
+                         (8, "data_source", "string"), (9, "file_date", "string"), (10, "race_id", "bigint")]
