@@ -101,12 +101,12 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return span_hashes(prefix_sums(LOWER[data]), starts, ends), text
 
 
-def sequence_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
-    """The hash of the n values from each position on."""
-    m = max(0, len(hashes) - n + 1)
+def sequence_hashes(hashes: np.ndarray, n: int, apart: int = 1) -> np.ndarray:
+    """The hash of the n values from each position on, each ``apart`` positions after the one before."""
+    m = max(0, len(hashes) - (n - 1) * apart)
     out = np.full(m, n, np.uint64)
     for k in range(n):
-        out = mix(out * np.uint64(BASE) + hashes[k:k + m])
+        out = mix(out * np.uint64(BASE) + hashes[k * apart:k * apart + m])
     return out
 
 
