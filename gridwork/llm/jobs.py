@@ -12,6 +12,9 @@ from gridwork.llm import decontamination, html, packing, tokens, toxicity
 from gridwork.llm.ngram_join import similar_documents
 from gridwork.llm.passages import shared_passages
 from gridwork.llm.repeats import remove_repeats
+from gridwork.llm.sharding import shard
+from gridwork.llm.vectors import gridded
+from gridwork.llm.whitening import whiten
 
 # A document counts as toxic from this score on.
 TOXIC = 0.3
@@ -68,3 +71,17 @@ def held_out(doc_id: str):
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "labels").where(~held_out("doc_id"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in 16 shards of nearly equal size, with equal texts together."""
+    placed = shard(table(spark, folder, "documents"), shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"),
+                         "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding, one row each."""
+    found = whiten(gridded(table(spark, folder, "embeddings")), components=4)
+    parts = found.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part"))
+    return parts.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
