@@ -18,6 +18,8 @@ from gridwork.plans.racing import distinct_dimension, final_distinct, final_fact
 
 MAX_STEPS = 1000
 ACCURACY = 1e-9
+# So that the many short steps have few tasks.
+CELLS_PER_TASK = 200_000
 
 
 # Driver ratings -----------------------------------------------------------------------
@@ -84,7 +86,8 @@ def driver_ratings(results: DataFrame, races: DataFrame, penalty: float = 10.0)
     first_car = 1 + drivers.count()
     size = first_car + cars.count()
     cells = (sums.join(drivers, "driver_id").withColumnRenamed("no", "driver").join(cars, ["constructor_id", "race_year"])
-             .select((1 + F.col("driver")).alias("driver"), (first_car + F.col("no")).alias("car"), "entries", "score").persist())
+             .select((1 + F.col("driver")).alias("driver"), (first_car + F.col("no")).alias("car"), "entries", "score")
+             .repartition(1 + sums.count() // CELLS_PER_TASK).persist())
 
     def gathered(values: Callable[[dict[str, np.ndarray]], np.ndarray]) -> np.ndarray:
         """The sum of a value per cell: over all cells, then by driver and by car."""
