@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from gridwork.operators.relational import partition_column_last
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# The partition column of tables that are filled batch by batch.
+BATCH = "batch"
 MIN_PARTITION_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 # The smallest write task adaptive execution may form for a partitioned write. Rows of
@@ -148,6 +150,19 @@ def append_master(spark: SparkSession, rows: DataFrame, table: str, key: str = "
     return new
 
 
+def store_batch(spark: SparkSession, rows: DataFrame, table: str, batch: int) -> None:
+    """Stores a numbered batch in a partition of its own, in place of what an earlier attempt left there.
+
+    Nothing that is stored already is read or listed, so a batch costs the same however
+    long the table is.
+    """
+    if not spark.catalog.tableExists(table):
+        (rows.limit(0).withColumn(BATCH, F.lit(batch).cast("long"))
+         .write.format("parquet").partitionBy(BATCH).saveAsTable(table))
+    columns = [c for c in spark.table(table).columns if c != BATCH]
+    spark.sql(f"INSERT OVERWRITE {table} PARTITION ({BATCH} = {batch}) SELECT * FROM {{rows}}", rows=rows.select(*columns))
+
+
 def export_master(df: DataFrame, path: str) -> None:
     """Publishes a table as a CSV folder with a header row that spreadsheets open."""
     (df.select(*[F.col(c).cast("string") for c in df.columns])
