@@ -23,7 +23,7 @@ def list_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_forms(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus(spark, folder).forms
+    return wb.classify(table(spark, folder, "workbook_files"), table(spark, folder, "workbook_cells"))
 
 
 def abb_headers(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ are one equi-join against the cell table on (document, address).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,20 +129,29 @@ def cell(address: str) -> Column:
     return F.get(F.filter("fixed", lambda c: c["address"] == address), 0)
 
 
+def form(b3: Column, a2: Column, a1: Column) -> Column:
+    """The form that a sheet's titles name: that of the first title that names one, else ``unknown``."""
+    return (F.when(b3.contains("ABB"), "abb").when(b3.contains("Barton"), "barton_v1")
+            .when(a2.contains("Barton"), "barton_v2").when(a1.contains("Barton"), "barton_v3").otherwise("unknown"))
+
+
+def classify(files: DataFrame, cells: DataFrame) -> DataFrame:
+    """The form of each decoded workbook. Only the title cells are read."""
+    titles = cells.where(F.col("address").isin(TITLES)).groupBy("doc_id").agg(
+        *[F.max(F.when(F.col("address") == a, F.col("text"))).alias(a) for a in TITLES])
+    return decoded(files, WORKBOOK_SUFFIX).select("doc_id").join(titles, "doc_id", "left").select("doc_id", form(*map(F.col, TITLES)).alias("form"))
+
+
 def sheets(files: DataFrame, cells: DataFrame) -> DataFrame:
     """One row per decoded workbook: its form and the cells at fixed addresses.
 
     The address filter reaches the scan, so one pass over the cell table serves
-    classification and every ABB output. The form is that of the first title that
-    names one, else ``unknown``.
+    classification and every ABB output.
     """
     fixed = (cells.where(F.col("address").isin(FIXED_CELLS)).groupBy("doc_id")
              .agg(F.collect_set(F.struct("address", "text", "num")).alias("fixed")))
-    b3, a2, a1 = (cell(a)["text"] for a in TITLES)
-    form = (F.when(b3.contains("ABB"), "abb").when(b3.contains("Barton"), "barton_v1")
-            .when(a2.contains("Barton"), "barton_v2").when(a1.contains("Barton"), "barton_v3").otherwise("unknown"))
     docs = decoded(files, WORKBOOK_SUFFIX).select("doc_id", report_name("path").alias("report_name"), "merged")
-    return docs.join(fixed, "doc_id", "left").withColumn("form", form)
+    return docs.join(fixed, "doc_id", "left").withColumn("form", form(*[cell(a)["text"] for a in TITLES]))
 
 
 def merged_anchor(merged: Column, address: Column) -> Column:
@@ -300,16 +309,21 @@ def merged_cell_values(reads: DataFrame) -> DataFrame:
 
 def barton_points(reads: DataFrame) -> DataFrame:
     """Every Barton block row as a point, blank rows included; the sheet's result is copied."""
-    p = reads.where(F.col("form").startswith("barton") & (F.col("part") == "point"))
+    return _points(reads.where(F.col("form").startswith("barton") & (F.col("part") == "point")))
+
+
+def _points(p: DataFrame, *also: Column) -> DataFrame:
+    """Layout reads as one row per block row, with the columns ``also`` besides."""
     fields = [f for f in POINT_FIELDS if f != "fail_point"]
     agg = p.groupBy("doc_id", F.col("section").alias("fail_type"), "point_no").agg(
         *_pivot(fields),
         F.max(F.when(F.col("field") == "required_1", F.col("text").isNotNull())).alias("required_1"),
-        F.max(F.when(F.col("field") == "required_2", F.col("text").isNotNull())).alias("required_2"))
+        F.max(F.when(F.col("field") == "required_2", F.col("text").isNotNull())).alias("required_2"), *also)
     fail_point = F.when(F.col("fail_type") != "Differential",
                         F.element_at(F.array(*[F.lit(x) for x in FAIL_POINTS]), F.col("point_no")))
     return agg.select("doc_id", "fail_type", "point_no", fail_point.alias("fail_point"), *fields,
-                      F.coalesce(F.col("required_1") & F.col("required_2"), F.lit(False)).alias("inputs_present"))
+                      F.coalesce(F.col("required_1") & F.col("required_2"), F.lit(False)).alias("inputs_present"),
+                      *agg.columns[len(fields) + 5:])
 
 
 def failed_points(points: DataFrame) -> DataFrame:
@@ -317,10 +331,18 @@ def failed_points(points: DataFrame) -> DataFrame:
     return points.where((F.col("result") == "Fail") & F.col("inputs_present"))
 
 
-def barton_master(headers: DataFrame, points: DataFrame, files: DataFrame) -> DataFrame:
+def barton_master(reads: DataFrame, files: DataFrame) -> DataFrame:
+    """The header repeated on every point of the report.
+
+    The layout reads are used once: a document's header fields form a group beside its
+    points, from which a window hands them on.
+    """
     fields = [f for f, *_ in BARTON_HEADER]
-    m = points.join(headers, "doc_id").select("doc_id", "version", *fields, "fail_type", "point_no",
-                                              *POINT_FIELDS)
+    version = F.regexp_extract(F.first("form"), r"v([0-9])$", 1).cast("int").alias("version")
+    rows = _points(reads.where(F.col("form").startswith("barton")).repartition("doc_id"), version, F.struct(*_pivot(fields)).alias("header"))
+    header = F.max(F.when(F.col("fail_type").isNull(), F.col("header"))).over(Window.partitionBy("doc_id"))
+    m = (rows.withColumn("header", header).where("fail_type IS NOT NULL")
+         .select("doc_id", "version", "header.*", "fail_type", "point_no", *POINT_FIELDS))
     return with_report_name(m, files, WORKBOOK_SUFFIX)
 
 
@@ -363,7 +385,7 @@ class Corpus:
         return abb_master(self.abb)
 
     def barton_master(self) -> DataFrame:
-        return barton_master(barton_headers(self.reads), barton_points(self.reads), self.files)
+        return barton_master(self.reads, self.files)
 
     def rejects(self) -> DataFrame:
         """Candidates that reach no master, with the first reason that applies."""
