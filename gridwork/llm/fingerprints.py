@@ -4,30 +4,35 @@ Each paragraph (line) is hashed to a wide vector, and a document's fingerprint i
 sum of its paragraphs' vectors modulo powers of two. Their order does not matter, and
 a paragraph is inserted or deleted by adding or subtracting its vector.
 
-The vector has two parts. EXACT 64-bit lanes depend on the whole paragraph: equal sums
-mean equal paragraphs. ALIKE 16-bit lanes count its distinct byte n-grams with random signs, so
-the cosine of two sums estimates how much text two documents have in common.
+The vector has two parts. EXACT 64-bit lanes are the paragraph's cryptographic digest: equal
+sums mean equal paragraphs. ALIKE 32-bit lanes count its distinct byte n-grams with random signs,
+so the cosine of two sums estimates how much text two documents have in common.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from gridwork.llm.arrays import distinct, mix, powers, prefix_sums, runs, span_hashes, text_bytes
+from gridwork.llm.arrays import distinct, mix, powers, prefix_sums, runs, text_bytes
 
 EXACT, ALIKE, GRAM = 8, 128, 8
-LANES = np.arange(1, EXACT + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def digests(paragraphs: Iterable[bytes]) -> np.ndarray:
+    """A row of EXACT lanes for each paragraph."""
+    return np.frombuffer(b"".join(blake2b(p, digest_size=8 * EXACT).digest() for p in paragraphs), np.uint64).reshape(-1, EXACT)
 
 
 def vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, its exact lanes (uint64) and its likeness lanes (int16); null is empty."""
-    exact, alike = np.zeros((len(texts), EXACT), np.uint64), np.zeros((len(texts), ALIKE), np.int16)
+    """Per text, its exact lanes (uint64) and its likeness lanes (int32); null is empty."""
+    exact, alike = np.zeros((len(texts), EXACT), np.uint64), np.zeros((len(texts), ALIKE), np.int32)
     for at, data, bounds in runs(*text_bytes(texts)):
         if not len(data):
             continue
@@ -38,13 +43,14 @@ def vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         text = np.searchsorted(bounds, starts, "right") - 1
         ends = np.append(starts[1:], len(data))
         ends = ends - (data[ends - 1] == 10)
-        paragraph = span_hashes(sums, starts, ends) + (ends - starts).astype(np.uint64)
+        content = data.tobytes()
+        paragraph = digests(content[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True))
         first = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
-        exact[at + text[first]] = np.add.reduceat(mix(paragraph[:, None] ^ LANES), first, axis=0)
+        exact[at + text[first]] = np.add.reduceat(paragraph, first, axis=0)
 
         # A text that ends with a line break ends with an empty paragraph.
         last = np.flatnonzero((np.diff(bounds) > 0) & (data[bounds[1:] - 1] == 10))
-        exact[at + last] += mix(LANES)
+        exact[at + last] += digests([b""])
 
         # N-grams are shorter in short paragraphs. Each counts once per paragraph.
         size = ends - starts
@@ -57,7 +63,7 @@ def vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         owner, hashes = text[(key >> np.uint64(36)).astype(np.int64)], key
         lane = owner * ALIKE + (hashes >> np.uint64(8)).astype(np.int64) % ALIKE
         sign = (hashes & np.uint64(1)).astype(np.float64) * 2 - 1
-        alike[at:at + n] = np.bincount(lane, sign, n * ALIKE).reshape(n, ALIKE).astype(np.int64).astype(np.int16)
+        alike[at:at + n] = np.bincount(lane, sign, n * ALIKE).reshape(n, ALIKE).astype(np.int64).astype(np.int32)
     return exact, alike
 
 
@@ -69,7 +75,7 @@ def encoded(exact: np.ndarray, alike: np.ndarray) -> pa.Array:
 
 def decoded(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     raw = base64.b64decode(fingerprint)
-    return np.frombuffer(raw[:8 * EXACT], np.uint64), np.frombuffer(raw[8 * EXACT:], np.int16)
+    return np.frombuffer(raw[:8 * EXACT], np.uint64), np.frombuffer(raw[8 * EXACT:], np.int32)
 
 
 def added(one: str, other: str, sign: int = 1) -> str:
@@ -93,10 +99,11 @@ def fingerprints(docs: DataFrame, text: str = "text", others: dict[str, str] | N
 
     ``others`` maps names to further text columns: ``edited="new_text"`` adds
     ``edited_fingerprint``, and ``near_edited``, the likeness of both. The text columns
-    are dropped, all others kept as they are. A null text counts as empty.
+    are dropped, all others kept as they are, but for a column that has the name of an
+    added one. A null text counts as empty.
     """
     others = others or {}
-    given = [text, *others.values()]
+    given = [text, *others.values(), "fingerprint", *(f"{n}_fingerprint" for n in others), *(f"near_{n}" for n in others)]
     kept = [f for f in docs.schema if f.name not in given]
     schema = docs.select(*[f"`{f.name}`" for f in kept]).schema.add("fingerprint", "string")
     for name in others:

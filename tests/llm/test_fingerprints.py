@@ -1,8 +1,10 @@
 """Fingerprints add up, ignore the order of paragraphs and tell how alike texts are."""
 
 import pyarrow as pa
+import pytest
 
-from gridwork.llm.fingerprints import added, encoded, fingerprints, vectors
+from gridwork.llm import neighbours
+from gridwork.llm.fingerprints import added, decoded, encoded, fingerprints, likeness, vectors
 
 
 def prints(*texts):
@@ -28,3 +30,32 @@ def test_likeness(spark):
     assert near[1] == near[4] == near[6] == 1
     assert near[1] > near[2] > 0.4 > near[3] and near[5] == 0
     assert fingerprints(docs.limit(0)).columns == ["doc_id", "edited", "fingerprint"]
+
+
+def test_long_repetitive_texts_are_alike():
+    one, two = (vectors(pa.array(["the same line\n" * n])) for n in (32_700, 32_800))
+    assert likeness(one, two)[0] > 0.99
+
+
+def test_texts_of_few_letters_differ():
+    # Thue-Morse words of this length have equal polynomial hashes for every base modulo 2**64.
+    word = "a"
+    while len(word) < 1024:
+        word += word.translate({97: "b", 98: "a"})
+    one, two = prints(word, word.translate({97: "b", 98: "a"}))
+    assert (decoded(one)[0] != decoded(two)[0]).all()
+
+
+def test_a_given_fingerprint_column_is_replaced(spark):
+    docs = spark.createDataFrame([(1, "a", "old")], "doc_id long, text string, fingerprint string")
+    assert fingerprints(docs).collect()[0].fingerprint == prints("a")[0]
+
+
+@pytest.mark.parametrize("size", [1 << 23, 50])
+def test_next_documents_equal_a_plain_loop(spark, monkeypatch, size):
+    monkeypatch.setattr(neighbours, "RANGE_BYTES", size)
+    rows = [(i * i % 997, None if i % 10 == 3 else f"text {i} " * (i % 5)) for i in range(60)]
+    got = neighbours.with_next(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = [(i, t or "") for i, t in sorted(rows)]
+    assert sorted(map(tuple, got)) == [(i, t, n) for (i, t), (_, n) in zip(texts, texts[1:] + texts[:1], strict=True)]
+    assert neighbours.with_next(spark.createDataFrame([], "doc_id long, text string")).collect() == []
