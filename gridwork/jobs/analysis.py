@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from gridwork.jobs import table
-from gridwork.jobs.racing import shaped
-from gridwork.plans import analysis
+from gridwork.jobs.racing import raw, shaped
+from gridwork.plans import analysis, audit
 
 SNAPSHOTS = {"circuits": "circuitId", "constructors": "constructorId", "drivers": "driverId", "races": "raceId"}
 
@@ -31,6 +31,23 @@ def stint_pace(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.stint_pace(s["lap_times"], s["pit_stops"])
 
 
+def overtakes(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each driver overtook others on the track, and was overtaken."""
+    s = shaped(spark, folder, ("lap_times", "pit_stops"))
+    return analysis.overtakes(s["lap_times"], s["pit_stops"])
+
+
+def title_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each driver's chance of the running season's title."""
+    s = shaped(spark, folder, ("results", "races", "drivers"))
+    return analysis.title_odds(s["results"], s["races"], s["drivers"])
+
+
+def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each delivery that later steps would lose, blank or count twice."""
+    return audit.delivery_audit(raw(spark, folder))
+
+
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What each delivery added, removed or changed among circuits, constructors, drivers and races."""
     return reduce(DataFrame.unionByName, [analysis.snapshot_changes(table(spark, folder, n), n, key) for n, key in SNAPSHOTS.items()])
@@ -74,6 +91,45 @@ FROM numbered GROUP BY ALL
 """
 
 
+OVERTAKES_SQL = f"""
+WITH laps AS (SELECT DISTINCT ON (raceId, driverId, lap) raceId, driverId, lap, position FROM {_FINAL_SQL.format(t='lap_times')}
+              WHERE raceId IN (SELECT raceId FROM pit_stops)),
+stops AS (SELECT DISTINCT raceId, driverId, lap FROM {_FINAL_SQL.format(t='pit_stops')}),
+moved AS (SELECT b.raceId, b.driverId, b.lap, a.position AS was, b.position AS now
+          FROM laps a JOIN laps b ON b.raceId = a.raceId AND b.driverId = a.driverId AND b.lap = a.lap + 1
+          WHERE NOT EXISTS (SELECT 1 FROM stops s WHERE s.raceId = b.raceId AND s.driverId = b.driverId AND s.lap IN (a.lap, b.lap))),
+passed AS (SELECT a.raceId, a.driverId AS winner, b.driverId AS loser FROM moved a JOIN moved b ON b.raceId = a.raceId AND b.lap = a.lap
+           WHERE a.was > b.was AND a.now < b.now),
+won AS (SELECT raceId, winner AS driverId, count(*) AS n FROM passed GROUP BY ALL),
+lost AS (SELECT raceId, loser AS driverId, count(*) AS n FROM passed GROUP BY ALL)
+SELECT d.raceId AS race_id, d.driverId AS driver_id, coalesce(won.n, 0) AS overtakes, coalesce(lost.n, 0) AS overtaken
+FROM (SELECT DISTINCT raceId, driverId FROM laps) d LEFT JOIN won USING (raceId, driverId) LEFT JOIN lost USING (raceId, driverId)
+"""
+
+
+def _unknown_sql(dataset: str, what: str, key: str, snapshot: str) -> str:
+    return f"""
+SELECT file_date, '{dataset}' AS dataset, raceId AS race_id, 'unknown_{what}' AS problem, count(*) AS row_count FROM {dataset} f
+WHERE NOT EXISTS (SELECT 1 FROM {snapshot} s WHERE s.file_date = f.file_date AND s.{key} = f.{key}) GROUP BY ALL"""
+
+
+DELIVERY_AUDIT_SQL = " UNION ALL ".join([
+    *[_unknown_sql(d, what, key, snapshot) for d in audit.FACTS for what, (key, snapshot) in audit.REFERENCES.items()
+      if what != "constructor" or d in ("results", "qualifying")],
+    _unknown_sql("races", "circuit", "circuitId", "circuits"),
+    *[f"""
+SELECT file_date, '{d}', raceId, 'repeated', CAST(sum(n - 1) AS BIGINT)
+FROM (SELECT file_date, raceId, count(*) AS n FROM {d} t GROUP BY file_date, raceId, t HAVING count(*) > 1) GROUP BY ALL""" for d in audit.FACTS],
+    """
+SELECT file_date, 'results', raceId, 'lap_count', count(*) FROM results r
+WHERE EXISTS (SELECT 1 FROM lap_times l WHERE l.file_date = r.file_date AND l.raceId = r.raceId)
+  AND laps <> (SELECT count(DISTINCT lap) FROM lap_times l WHERE l.file_date = r.file_date AND l.raceId = r.raceId AND l.driverId = r.driverId)
+GROUP BY ALL""",
+    r"""
+SELECT file_date, 'races', raceId, 'bad_time', count(*) FROM races
+WHERE time <> '\N' AND (NOT regexp_full_match(time, '[0-9]{2}:[0-9]{2}:[0-9]{2}') OR try_cast(time AS TIME) IS NULL) GROUP BY ALL"""])
+
+
 def _snapshot_sql(name: str, key: str, columns: list[str]) -> str:
     differing = ", ".join(f"CASE WHEN a.r.{c} IS DISTINCT FROM b.r.{c} THEN '{c}' END" for c in sorted(columns))
     return f"""

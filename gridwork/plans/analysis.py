@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridwork.operators.versions import version_changes
@@ -20,6 +20,7 @@ MAX_STEPS = 1000
 ACCURACY = 1e-9
 # So that the many short steps have few tasks.
 CELLS_PER_TASK = 200_000
+RUNS_AT_ONCE = 2000
 
 
 # Driver ratings -----------------------------------------------------------------------
@@ -152,7 +153,22 @@ def championship_progress(results: DataFrame, races: DataFrame, drivers: DataFra
             .select("race_id", "race_year", "round", "driver_id", "driver_name", "total_points", "wins", "rank", "points_behind"))
 
 
-# Stints -------------------------------------------------------------------------------
+# Stints and overtakes -----------------------------------------------------------------
+
+def laps_with_stops(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """One row per race, driver and lap that was driven or had a stop: position, ms, driven and stopped.
+
+    Races without any recorded stop are left out. Rows are shuffled by race and driver
+    once, which also serves what callers do per race and driver.
+    """
+    none = F.lit(None).cast("int")
+    stops = final_facts(pit_stops).select("race_id", "driver_id", "lap", none.alias("position"), none.alias("ms"), F.lit(False).alias("driven"))
+    laps = (final_facts(lap_times).join(stops.select("race_id").distinct(), "race_id", "left_semi")
+            .select("race_id", "driver_id", "lap", "position", F.col("milliseconds").alias("ms"), F.lit(True).alias("driven")))
+    return (laps.unionByName(stops).repartition("race_id", "driver_id").groupBy("race_id", "driver_id", "lap")
+            .agg(F.max("position").alias("position"), F.max("ms").alias("ms"), F.bool_or("driven").alias("driven"),
+                 F.bool_or(~F.col("driven")).alias("stopped")))
+
 
 def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Per race, driver and stint: its laps, their mean time and how it changes from lap to lap.
@@ -164,20 +180,85 @@ def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     Laps and stops are merged into one sequence per race and driver, so counting the
     stops before a lap needs no join of laps with ranges.
     """
-    stops = final_facts(pit_stops).select("race_id", "driver_id", "lap", F.lit(None).cast("int").alias("ms"), F.lit(False).alias("driven"))
-    laps = (final_facts(lap_times).join(stops.select("race_id").distinct(), "race_id", "left_semi")
-            .select("race_id", "driver_id", "lap", F.col("milliseconds").alias("ms"), F.lit(True).alias("driven")))
-    # One shuffle by race and driver serves every step below.
-    merged = (laps.unionByName(stops).repartition("race_id", "driver_id").groupBy("race_id", "driver_id", "lap")
-              .agg(F.max("ms").alias("ms"), F.bool_or("driven").alias("driven"), F.bool_or(~F.col("driven")).alias("stopped")))
     before = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
-    stints = (merged.withColumn("stint_no", (1 + F.coalesce(F.sum(F.col("stopped").cast("int")).over(before), F.lit(0))).cast("int"))
+    stints = (laps_with_stops(lap_times, pit_stops)
+              .withColumn("stint_no", (1 + F.coalesce(F.sum(F.col("stopped").cast("int")).over(before), F.lit(0))).cast("int"))
               .where("driven").withColumn("timed", F.when(~F.col("stopped"), F.col("ms"))))
     return stints.groupBy("race_id", "driver_id", "stint_no").agg(
         F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.count("*").alias("laps"),
         F.avg("timed").alias("mean_ms"), F.regr_slope("timed", "lap").alias("slope_ms"))
 
 
+def overtakes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Per race and driver: how often they overtook another on the track, and were overtaken.
+
+    Two drivers change places if the one behind after a lap is ahead after the next. Laps
+    with a stop of either, and laps before them, don't count, nor does the start. Races
+    without any recorded stop are left out.
+
+    The drivers of a lap are compared within one small array, so no pairs are made.
+    """
+    order = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    driven = laps_with_stops(lap_times, pit_stops).where("driven").withColumn("last", F.lag(F.struct("lap", "position", "stopped")).over(order))
+    moved = F.when((F.col("last.lap") == F.col("lap") - 1) & ~F.col("last.stopped") & ~F.col("stopped"),
+                   F.struct(F.col("last.position").alias("was"), F.col("position").alias("now")))
+    field = driven.select("race_id", "driver_id", "lap", moved.alias("moved")).groupBy("race_id", "lap").agg(
+        F.collect_list(F.struct("driver_id", "moved")).alias("field"))
+
+    def overtook(one: Column, other: Column) -> Column:
+        return (one["moved"]["was"] > other["moved"]["was"]) & (one["moved"]["now"] < other["moved"]["now"])
+
+    counted = F.transform("field", lambda own: F.struct(
+        own["driver_id"].alias("driver_id"),
+        F.size(F.filter("field", lambda other: overtook(own, other))).alias("won"),
+        F.size(F.filter("field", lambda other: overtook(other, own))).alias("lost")))
+    return (field.select("race_id", F.inline(counted)).groupBy("race_id", "driver_id")
+            .agg(F.sum("won").alias("overtakes"), F.sum("lost").alias("overtaken")))
+
+
+# Title odds ---------------------------------------------------------------------------
+
+def title_odds(results: DataFrame, races: DataFrame, drivers: DataFrame, runs: int = 200_000, season: int | None = None) -> DataFrame:
+    """Each driver's chance of the title, given the races left in the season (the last with results, if not given).
+
+    Every race to come is taken to end like one of those held, all equally likely. The
+    season is played to its end ``runs`` times, spread over tasks, always with the same
+    draws; the standard error of a chance is at most 0.5 / sqrt(runs). Most points win,
+    then most wins, and drivers equal in both share the title. Results whose race or
+    driver is unknown drop out.
+    """
+    spark = results.sparkSession
+    races = distinct_dimension(races, "race_id").select("race_id", "race_year")
+    names = distinct_dimension(drivers, "driver_id").select("driver_id", F.col("name").alias("driver_name"))
+    scored = final_facts(results).join(races, "race_id").join(names, "driver_id", "left_semi")
+    season = season if season is not None else scored.agg(F.max("race_year")).first()[0]
+    # One season's points: a row per race held and driver.
+    won = F.count_if(F.coalesce(F.col("position") == 1, F.lit(False)))
+    held = (scored.where(F.col("race_year") == season).groupBy("race_id", "driver_id")
+            .agg(F.coalesce(F.sum("points"), F.lit(0.0)).cast("double").alias("points"), won.cast("double").alias("won")).toPandas())
+    schema = "driver_id long, total_points double, wins long, title_probability double"
+    points, wins = (held.pivot(index="race_id", columns="driver_id", values=v).fillna(0) for v in ("points", "won"))
+    ids, points, wins = points.columns.to_numpy(), points.to_numpy(), wins.to_numpy()
+    left = races.where(F.col("race_year") == season).count() - len(points)
+
+    def play(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for seed in batch["id"].to_pylist():
+                ends = np.random.default_rng(seed).multinomial(left, np.full(len(points), 1 / len(points)), RUNS_AT_ONCE) + 1
+                total, won = ends @ points, ends @ wins
+                best = total == total.max(axis=1, keepdims=True)
+                best &= won == np.where(best, won, -1).max(axis=1, keepdims=True)
+                yield pa.record_batch({"driver_id": ids, "share": (best / best.sum(axis=1, keepdims=True)).mean(axis=0)})
+
+    if not len(ids):
+        return spark.createDataFrame([], schema).join(names, "driver_id").select("driver_id", "driver_name", "total_points", "wins", "title_probability")
+    chances = (spark.range(-(-runs // RUNS_AT_ONCE)).mapInArrow(play, "driver_id long, share double")
+               .groupBy("driver_id").agg(F.avg("share").alias("title_probability")))
+    totals = spark.createDataFrame(list(zip(ids.tolist(), points.sum(axis=0).tolist(), wins.sum(axis=0).astype(int).tolist(), strict=True)),
+                                   "driver_id long, total_points double, wins long")
+    return totals.join(chances, "driver_id").join(names, "driver_id").select("driver_id", "driver_name", "total_points", "wins", "title_probability")
+
+
 # What later deliveries changed --------------------------------------------------------
 
 def snapshot_changes(snapshots: DataFrame, dataset: str, key: str) -> DataFrame:

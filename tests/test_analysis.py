@@ -1,6 +1,7 @@
 """Racing analyses: expected values on built rows, a dense least-squares solution, and DuckDB SQL over the tables."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -15,6 +16,8 @@ CASES = [
     ("championship_progress", ja.CHAMPIONSHIP_PROGRESS_SQL),
     ("snapshot_changes", ja.SNAPSHOT_CHANGES_SQL),
     ("result_corrections", ja.RESULT_CORRECTIONS_SQL),
+    ("overtakes", ja.OVERTAKES_SQL),
+    ("delivery_audit", ja.DELIVERY_AUDIT_SQL),
 ]
 
 
@@ -117,6 +120,32 @@ def test_totals_carry_over_missed_races(spark):
                    **{(race, d): v for race in (30, 31) for d, v in after_three.items()}}
 
 
+# Title odds -----------------------------------------------------------------------------
+
+def test_title_odds_equal_all_ways_the_season_can_end(spark):
+    rows = [(1, 10, 1, 1, 1, 25, "d1"), (2, 10, 2, 1, 2, 18, "d1"), (3, 11, 2, 1, 1, 25, "d1"), (4, 11, 1, 1, 3, 15, "d1"),
+            (5, 12, 3, 1, 1, 25, "d1"), (6, 12, 1, 1, 2, 18, "d1"), (7, 5, 4, 1, 1, 25, "d1")]
+    races = made_races(spark, [(5, 1999, 1), (10, 2000, 1), (11, 2000, 2), (12, 2000, 3), (13, 2000, 4), (14, 2000, 5), (15, 2000, 6)])
+    drivers = spark.createDataFrame([(d, f"D {d}", "d1") for d in (1, 2, 3, 4)], "driver_id long, name string, file_date string")
+    held = [{1: (25, 1), 2: (18, 0)}, {2: (25, 1), 1: (15, 0)}, {3: (25, 1), 1: (18, 0)}]
+    want = Counter()
+    for ends in product(held, repeat=3):
+        totals = {d: tuple(map(sum, zip(*(race.get(d, (0, 0)) for race in [*held, *ends]), strict=True))) for d in (1, 2, 3)}
+        best = [d for d in totals if totals[d] == max(totals.values())]
+        want.update({d: 1 / len(best) / 27 for d in best})
+    got = {r.driver_id: r for r in analysis.title_odds(made_results(spark, rows), races, drivers).collect()}
+    assert {d: (r.total_points, r.wins) for d, r in got.items()} == {1: (58.0, 1), 2: (43.0, 1), 3: (25.0, 1)}
+    assert all(r.title_probability == pytest.approx(want[d], abs=0.005) for d, r in got.items())
+    assert sum(r.title_probability for r in got.values()) == pytest.approx(1)
+
+
+def test_a_season_without_races_left_is_decided(spark):
+    rows = [(1, 10, 1, 1, 1, 25, "d1"), (2, 10, 2, 1, 2, 25, "d1"), (3, 10, 3, 1, None, 25, "d1")]
+    drivers = spark.createDataFrame([(d, None, "d1") for d in (1, 2, 3)], "driver_id long, name string, file_date string")
+    found = analysis.title_odds(made_results(spark, rows), made_races(spark, [(10, 2000, 1)]), drivers).collect()
+    assert {r.driver_id: r.title_probability for r in found} == {1: 1.0, 2: 0.0, 3: 0.0}
+
+
 # Stints ---------------------------------------------------------------------------------
 
 def test_stints_end_with_the_lap_of_a_stop(spark):
@@ -125,14 +154,23 @@ def test_stints_end_with_the_lap_of_a_stop(spark):
 
     # Race 1: two stops on lap 3 and one on lap 5, which has no lap row. Race 2 has no stops at all.
     times = {1: 90_000, 2: 90_100, 3: 110_000, 4: 91_000, 6: None, 7: 89_000, 8: 89_050, 9: 89_100}
-    laps = [(1, 7, lap, ms, "d2") for lap, ms in times.items()] + [(1, 7, 2, 90_100, "d2"), (1, 7, 1, 1, "d1"), (2, 7, 1, 90_000, "d1")]
+    laps = [(1, 7, lap, 1, ms, "d2") for lap, ms in times.items()] + [(1, 7, 2, 1, 90_100, "d2"), (1, 7, 1, 1, 1, "d1"), (2, 7, 1, 1, 90_000, "d1")]
     stops = [(1, 7, "1", 3, "d2"), (1, 7, "2", 3, "d2"), (1, 7, "3", 5, "d2"), (1, 7, "1", 1, "d1"), (1, 8, "1", 2, "d2")]
-    got = analysis.stint_pace(facts(laps, "race_id long, driver_id long, lap int, milliseconds int"),
+    got = analysis.stint_pace(facts(laps, "race_id long, driver_id long, lap int, position int, milliseconds int"),
                               facts(stops, "race_id long, driver_id long, stop string, lap int")).orderBy("stint_no").collect()
     assert [tuple(r)[:7] for r in got] == [(1, 7, 1, 1, 3, 3, 90_050.0), (1, 7, 2, 4, 4, 1, 91_000.0), (1, 7, 3, 6, 9, 4, 89_050.0)]
     assert [r.slope_ms for r in got] == [pytest.approx(100), None, pytest.approx(50)]
 
 
+def test_overtakes_need_two_laps_in_a_row_without_stops(spark):
+    places = {7: {1: 2, 2: 1, 3: 2, 5: 1, 6: 1}, 8: {1: 1, 2: 2, 3: 1, 5: 2, 6: 2}, 9: {1: 3, 2: 3, 3: 3, 4: 3, 5: 3, 6: 3}}
+    laps = spark.createDataFrame([(1, d, lap, place, 90_000, "d1") for d, found in places.items() for lap, place in found.items()],
+                                 "race_id long, driver_id long, lap int, position int, milliseconds int, file_date string")
+    for stop, want in ((6, {7: (1, 1), 8: (1, 1), 9: (0, 0)}), (3, {7: (1, 0), 8: (0, 1), 9: (0, 0)})):
+        stops = spark.createDataFrame([(1, 8, "1", stop, "d1")], "race_id long, driver_id long, stop string, lap int, file_date string")
+        assert {r.driver_id: (r.overtakes, r.overtaken) for r in analysis.overtakes(laps, stops).collect()} == want
+
+
 def test_stints_shuffle_laps_once_after_their_race_is_settled(spark, sf0001):
     plan = ja.stint_pace(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(race_id#") - plan.count("__race_id") <= 3
