@@ -1,5 +1,7 @@
 """Licences of a small made-up file tree."""
 
+import pytest
+
 from gridwork.llm.licenses import scan_licenses
 
 MIT, APACHE = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
@@ -23,3 +25,26 @@ def test_a_licence_file_at_the_top_covers_all(spark):
     files = spark.createDataFrame([(1, "COPYING", MIT), (2, "x/y/z.txt", "")], "doc_id long, path string, text string")
     assert {r.doc_id: r.license for r in scan_licenses(files).collect()} == {1: "MIT", 2: "MIT"}
     assert scan_licenses(files.limit(0)).count() == 0
+
+
+@pytest.fixture(scope="module")
+def recognised(spark):
+    texts = {
+        "All rights reserved.": "Proprietary", "Copyright (c) 2020 Acme Inc. All rights reserved.": "Proprietary",
+        "// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "                                 Apache License\n                           Version 2.0, January 2004": "Apache-2.0",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007": "GPL-3.0",
+        "MIT License\n\nCopyright (c) 2020 Acme\n\nPermission is hereby granted, free of charge": "MIT",
+        "Copyright (c) 2020, Acme. All rights reserved.\n\nRedistribution and use in source and binary forms, with or without": "BSD-3-Clause",
+        "This program is distributed under the GNU Affero General Public License version 3.": "AGPL-3.0",
+        "The committee will license taxis from next year on.": None, "Her poetic licence was much admired in the papers.": None,
+        "Drivers must carry a valid license and proof of insurance.": None, "The song entered the public domain after seventy years.": None,
+        "short " * 50_000 + "license": None,
+    }
+    files = spark.createDataFrame([(i, None, t) for i, t in enumerate(texts)], "doc_id long, path string, text string")
+    found = {r.doc_id: r.license for r in scan_licenses(files).collect()}
+    return [(t, found[i], want) for i, (t, want) in enumerate(texts.items())]
+
+
+def test_notices_titles_and_tags_are_recognised_and_ordinary_sentences_are_not(recognised):
+    assert [(t[:60], got) for t, got, want in recognised if got != want] == []
