@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Text that one task holds at a time.
-RANGE_BYTES = 1 << 23
+RANGE_BYTES = 1 << 22
 
 
 def with_next(docs: DataFrame) -> DataFrame:

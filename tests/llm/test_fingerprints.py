@@ -51,7 +51,7 @@ def test_a_given_fingerprint_column_is_replaced(spark):
     assert fingerprints(docs).collect()[0].fingerprint == prints("a")[0]
 
 
-@pytest.mark.parametrize("size", [1 << 23, 50])
+@pytest.mark.parametrize("size", [1 << 22, 50])
 def test_next_documents_equal_a_plain_loop(spark, monkeypatch, size):
     monkeypatch.setattr(neighbours, "RANGE_BYTES", size)
     rows = [(i * i % 997, None if i % 10 == 3 else f"text {i} " * (i % 5)) for i in range(60)]
