@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridwork.jobs import inspections, table, workbooks
-from gridwork.plans import calibrations
+from gridwork.plans import calibrations, verdicts
 
 
 def duplicate_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,6 +27,11 @@ def calibration_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return calibrations.monthly_outcomes(workbooks.list_documents(spark, folder), outcomes(spark, folder))
 
 
+def verdict_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose results their own figures contradict or leave unchecked."""
+    return verdicts.verdict_audit(workbooks.corpus(spark, folder), inspections.reports(spark, folder))
+
+
 # Reference SQL (DuckDB) over the same tables --------------------------------------------
 
 DUPLICATE_UPLOADS_SQL = """
@@ -78,3 +83,38 @@ FROM (SELECT CAST(date_trunc('month', u.modified_at) AS DATE) AS month, u.kind,
       FROM uploads u LEFT JOIN outcomes o ON o.doc_id = u.doc_id AND (u.kind = 'report') = (o.kind = 'inspection'))
 GROUP BY month, kind, destination
 """
+
+# In the Barton reference SQL, the numbers of cells stand beside their texts.
+_BARTON_NUMBERS_SQL = (workbooks.BARTON_POINTS_SQL.rsplit("SELECT * EXCLUDE", 1)[0] + """,
+nums AS (SELECT doc_id, address, any_value(num) AS num FROM workbook_cells WHERE NOT isnan(num) GROUP BY ALL),
+limits AS (SELECT h.doc_id, max(n.num) FILTER (WHERE field = 'voltage_allowance') AS voltage, max(n.num) FILTER (WHERE field = 'temp_allowance') AS temp
+           FROM hvals h LEFT JOIN nums n ON n.doc_id = h.doc_id AND n.address = h.read_address GROUP BY h.doc_id),
+judged AS (SELECT p.doc_id, fail_type, point_no, max(text) FILTER (WHERE field = 'result') AS result,
+                  max(n.num) FILTER (WHERE field = CASE fail_type WHEN 'Temp' THEN 'temp_difference' ELSE 'error' END) AS figure
+           FROM pvals p LEFT JOIN nums n ON n.doc_id = p.doc_id AND n.address = p.read_address GROUP BY ALL)
+SELECT doc_id, upper(trim(result)) AS says, abs(figure) AS figure, CASE fail_type WHEN 'Temp' THEN temp ELSE voltage END AS allowed, result IS NOT NULL AS stated
+FROM judged JOIN limits USING (doc_id)""")
+
+VERDICT_AUDIT_SQL = f"""
+WITH barton AS ({_BARTON_NUMBERS_SQL}),
+abb AS ({workbooks.ABB_POINT_CHECKS_SQL.rsplit("SELECT * FROM", 1)[0]}
+  SELECT p.doc_id, coalesce(p.entry, p.error) IS NOT NULL AS stated,
+         coalesce(CASE WHEN section = 'Temperature' THEN tunit = 'ºC' ELSE unit IN ('Metric', 'US Customary') AND NOT isnan(entry_num) END
+                  AND NOT isnan(error_num), false) AS checked
+  FROM pts p JOIN verdicts USING (doc_id)),
+blocks AS (SELECT doc_id, upper(trim(verdict)) AS says, verdict IS NOT NULL AS stated,
+                  CASE WHEN regexp_full_match(volume, '[+-]?[0-9]+([.][0-9]*)?') THEN abs(CAST(volume AS DOUBLE)) END AS v,
+                  CASE WHEN regexp_full_match(energy, '[+-]?[0-9]+([.][0-9]*)?') THEN abs(CAST(energy AS DOUBLE)) END AS e,
+                  CASE WHEN regexp_full_match(tolerance, '[+-]?[0-9]+([.][0-9]*)?') THEN CAST(tolerance AS DOUBLE) END AS t
+           FROM ({inspections.INSPECTION_RESULT_BLOCKS_SQL}) WHERE doc_id IN (SELECT doc_id FROM ({inspections.INSPECTION_MASTER_SQL})))
+SELECT 'abb' AS kind, doc_id, count(*) FILTER (WHERE stated) AS results, 0 AS contradicted, count(*) FILTER (WHERE stated AND NOT checked) AS unchecked
+FROM abb GROUP BY doc_id
+UNION ALL
+SELECT 'barton', doc_id, count(*) FILTER (WHERE stated), count(*) FILTER (WHERE says IN ('PASS', 'FAIL') AND (says = 'FAIL') <> (figure > allowed)),
+       count(*) FILTER (WHERE stated AND (says NOT IN ('PASS', 'FAIL') OR figure IS NULL OR allowed IS NULL))
+FROM barton GROUP BY doc_id
+UNION ALL
+SELECT 'inspection', doc_id, count(*) FILTER (WHERE stated), count(*) FILTER (WHERE says IN ('PASS', 'FAIL') AND v + e IS NOT NULL AND (says = 'FAIL') <> (greatest(v, e) > t)),
+       count(*) FILTER (WHERE stated AND (says NOT IN ('PASS', 'FAIL') OR v + e + t IS NULL))
+FROM blocks GROUP BY doc_id
+"""

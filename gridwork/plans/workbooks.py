@@ -174,7 +174,7 @@ def read_layout(spark: SparkSession, sheet: DataFrame, cells: DataFrame) -> Data
     requests = requests.withColumn(
         "read_address", F.when(F.col("merged_read"), merged_anchor(F.col("merged"), F.col("address")))
         .otherwise(F.col("address"))).drop("merged")
-    values = cells.select("doc_id", F.col("address").alias("read_address"), "text")
+    values = cells.select("doc_id", F.col("address").alias("read_address"), "text", "num")
     return requests.join(values, ["doc_id", "read_address"], "left")
 
 
@@ -218,6 +218,13 @@ def failed(p: Column) -> Column:
     return F.coalesce(F.when(section == "Temperature", temperature).otherwise(pressure), F.lit(False))
 
 
+def checkable(p: Column) -> Column:
+    """Whether a point's unit and figures are such that it could fail."""
+    known = F.coalesce(F.col("params.unit").isin([u for _, u in ABB_LIMITS]), F.lit(False)) & _finite(p["entry"]["num"])
+    celsius = F.coalesce(F.col("params.temperature_unit").isin(CELSIUS), F.lit(False))
+    return F.when(p["section"] == "Temperature", celsius).otherwise(known) & _finite(p["error"]["num"])
+
+
 def reject_reason(points: str) -> Column:
     """Why the tolerance check cannot evaluate a form, the first reason that applies; else NULL."""
     def lacks_span(p: Column) -> Column:
@@ -244,7 +251,7 @@ def abb_forms(sheet: DataFrame) -> DataFrame:
             .select("doc_id", "report_name", "header", reject_reason("points").alias("reason"),
                     F.transform("points", lambda p: F.struct(
                         p["section"].alias("section"), p["point_no"].alias("point_no"),
-                        *[p[f]["text"].alias(f) for f, _ in ABB_POINT_COLUMNS], failed(p).alias("failed"))).alias("points")))
+                        *[p[f]["text"].alias(f) for f, _ in ABB_POINT_COLUMNS], failed(p).alias("failed"), checkable(p).alias("checkable"))).alias("points")))
 
 
 def abb_headers(abb: DataFrame) -> DataFrame:
@@ -254,7 +261,7 @@ def abb_headers(abb: DataFrame) -> DataFrame:
 
 def point_checks(abb: DataFrame) -> DataFrame:
     """Every point of the forms that can be checked, and whether it failed."""
-    return abb.where("reason IS NULL").select("doc_id", F.inline("points"))
+    return abb.where("reason IS NULL").select("doc_id", F.inline("points")).drop("checkable")
 
 
 def _failures(section: str) -> Column:

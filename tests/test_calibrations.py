@@ -3,15 +3,17 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridwork.jobs import calibrations as jc
-from gridwork.plans import calibrations
+from gridwork.plans import calibrations, verdicts
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
     ("duplicate_uploads", jc.DUPLICATE_UPLOADS_SQL),
     ("calibration_history", jc.CALIBRATION_HISTORY_SQL),
     ("calibration_dashboard", jc.CALIBRATION_DASHBOARD_SQL),
+    ("verdict_audit", jc.VERDICT_AUDIT_SQL),
 ]
 
 
@@ -63,6 +65,13 @@ def test_failures_in_a_row_across_kinds(spark):
                    ("abb", "0"): (11, 2), ("inspection", "3"): (0, 3), ("abb", "4"): (1, 4), ("abb", "5"): (None, 1)}
 
 
+def test_stated_results_are_held_against_their_figures(spark):
+    rows = [("Pass", 1.0, 0.5), (" fail ", 1.0, 0.5), ("PASS", 1.0, -1.5), ("Fail", 1.0, 1.5), ("n/a", 1.0, 0.5), ("Pass", None, 0.5), ("Pass", 1.0, None), (None, 1.0, 0.5)]
+    contradicted, unchecked = verdicts._judged(F.col("result"), F.col("allowed"), F.col("figure"))
+    found = spark.createDataFrame(rows, "result string, allowed double, figure double").select(contradicted, unchecked).collect()
+    assert [tuple(r) for r in found] == [(False, False), (True, False), (True, False), (False, False), *[(False, True)] * 4]
+
+
 def test_every_candidate_is_in_one_month(spark, sf0001):
     found = jc.calibration_dashboard(spark, sf0001)
     assert found.groupBy().sum("documents").first()[0] == jc.workbooks.list_documents(spark, sf0001).count()
