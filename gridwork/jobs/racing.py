@@ -126,10 +126,10 @@ def store_presentation(spark: SparkSession, layers: catalog.Layers, race_results
                                     racing.STANDINGS_PARTITION)
 
 
-def store_state(spark: SparkSession, layers: catalog.Layers, folder: str, before: str, source: str = SOURCE,
+def store_state(spark: SparkSession, layers: catalog.Layers, folder: str, before: str | None, source: str = SOURCE,
                 datasets=LOAD_ORDER) -> None:
-    """Fills empty layers with what all deliveries before a date leave, in one pass instead of a replay."""
-    past = {n: df.where(F.col("file_date") < before) for n, df in racing.shape_history(
+    """Fills empty layers with what all deliveries, or those before a date, leave, in one pass instead of a replay."""
+    past = {n: df.where(F.col("file_date") < before) if before else df for n, df in racing.shape_history(
         {n: table(spark, folder, n) for n in datasets}, source).items()}
     for name, df in past.items():
         if DATASETS[name].kind == "dimension":
@@ -177,6 +177,28 @@ def process_delivery(spark: SparkSession, folder: str, file_date: str | None = N
     return out
 
 
+def withdraw_delivery(spark: SparkSession, folder: str, file_date: str | None = None, source: str = SOURCE,
+                      layers: catalog.Layers | None = None) -> DataFrame:
+    """Takes a wrong delivery out of the layers, as if it had never arrived.
+
+    Without ``layers``, new ones are made and filled with all deliveries. Returns each
+    stored table's rows before and after.
+    """
+    d = file_date or latest_delivery(spark, folder)
+    if layers is None:
+        layers = fresh_layers(spark, "withdraw")
+        store_state(spark, layers, folder, None, source)
+    tables = [("processed", n) for n in LOAD_ORDER] + [("presentation", n) for n in ("race_results", "driver_standings", "constructor_standings")]
+
+    def sizes() -> list[int]:
+        return [spark.table(layers.table(*t)).count() for t in tables]
+
+    before = sizes()
+    racing.withdraw_delivery(spark, layers, racing.shape_history(raw(spark, folder), source), d)
+    return spark.createDataFrame([(name, a, b) for (_, name), a, b in zip(tables, before, sizes(), strict=True)],
+                                 "table_name string, rows_before long, rows_after long")
+
+
 def presentation_race_results(spark: SparkSession, folder: str) -> DataFrame:
     """The stored race_results table after every delivery, partitioned by race."""
     layers = fresh_layers(spark, "race-results")

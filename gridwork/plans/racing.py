@@ -283,6 +283,59 @@ def refresh_standings(spark: SparkSession, layers: catalog.Layers, file_date: st
                                                                                "left_semi")
 
 
+# Withdrawal of a delivery ---------------------------------------------------------------
+
+def _races_of(spark: SparkSession, table: str, file_date: str) -> DataFrame:
+    """The races whose stored rows came with a delivery, fixed before the table changes."""
+    return rel.filter_delivery(spark.table(table), file_date).select(FACT_PARTITION).distinct().checkpoint(eager=True)
+
+
+def _replace_races(spark: SparkSession, races: DataFrame, earlier: DataFrame, table: str) -> None:
+    """Gives ``races`` their earlier rows again; those without any are dropped."""
+    earlier = earlier.join(races, FACT_PARTITION, "left_semi").checkpoint(eager=True)
+    writes.drop_partitions(spark, races.join(earlier.select(FACT_PARTITION), FACT_PARTITION, "left_anti"), table, FACT_PARTITION)
+    if spark.catalog.tableExists(f"{table}_delivered"):
+        store_races(spark, earlier, table)
+    else:
+        writes.overwrite_partitions(spark, earlier, table, FACT_PARTITION)
+
+
+def withdraw_delivery(spark: SparkSession, layers: catalog.Layers, history: dict[str, DataFrame], file_date: str) -> None:
+    """Brings every stored table to the state it would have if a delivery had never arrived.
+
+    ``history`` are the shaped rows of all deliveries. Only what came with the delivery is
+    touched: its snapshots, its races, and the standings of the seasons these were or are
+    in. Withdrawing it again changes nothing.
+    """
+    rest = {name: df.where(F.col("file_date") != file_date) for name, df in history.items()}
+    for name, df in rest.items():
+        table = layers.table("processed", name)
+        if DATASETS[name].kind == "dimension":
+            if not rel.filter_delivery(spark.table(table), file_date).isEmpty():
+                writes.overwrite_table(last_snapshot(df), table)
+        else:
+            _replace_races(spark, _races_of(spark, table, file_date), final_facts(df), table)
+
+    stored = layers.table("presentation", "race_results")
+    races = _races_of(spark, stored, file_date)
+
+    def seasons() -> DataFrame:
+        return spark.table(stored).join(races, FACT_PARTITION, "left_semi").select(STANDINGS_PARTITION).distinct().checkpoint(eager=True)
+
+    before = seasons()
+    of_races = rest | {"results": rest["results"].join(races, FACT_PARTITION, "left_semi")}
+    _replace_races(spark, races, history_race_results(of_races), stored)
+    for name in ("processed.results", "presentation.race_results"):
+        spark.sql(f"ALTER TABLE {layers.table(*name.split('.'))}_delivered DROP IF EXISTS PARTITION (file_date = '{file_date}')")
+
+    touched = before.union(seasons()).distinct()
+    in_scope = spark.table(stored).join(touched, STANDINGS_PARTITION, "left_semi")
+    gone = touched.join(in_scope.select(STANDINGS_PARTITION), STANDINGS_PARTITION, "left_anti").checkpoint(eager=True)
+    for name, standings in (("driver_standings", driver_standings), ("constructor_standings", constructor_standings)):
+        writes.drop_partitions(spark, gone, layers.table("presentation", name), STANDINGS_PARTITION)
+        writes.overwrite_partitions(spark, standings(in_scope), layers.table("presentation", name), STANDINGS_PARTITION)
+
+
 # Scoring and dominance ----------------------------------------------------------------
 
 def calculated_race_results(results: DataFrame, races: DataFrame, circuits: DataFrame,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,21 +90,23 @@ def _partition_spec(by: str, value) -> str:
     return f"PARTITION ({by} = {literal})"
 
 
-def drop_and_append_partitions(spark: SparkSession, df: DataFrame, table: str, by: str,
-                               batch: int = 500) -> None:
-    """Drops the ``by`` partitions present in ``df`` if they exist, then appends ``df``.
+def drop_partitions(spark: SparkSession, values: DataFrame, table: str, by: str, batch: int = 500) -> None:
+    """Drops the ``by`` partitions that the one column of ``values`` lists, if they exist.
 
-    The partition list is DDL, so the values that both sides have are brought to the
-    driver in batches; the rows themselves never leave the executors.
+    Dropping is DDL, so the driver needs the values. It holds ``batch`` of them at a time,
+    and the partitions they come from may be among those dropped.
     """
+    listed = values.distinct().checkpoint(eager=True).toLocalIterator()
+    while some := [r[0] for r in islice(listed, batch)]:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(_partition_spec(by, v) for v in some)}")
+
+
+def drop_and_append_partitions(spark: SparkSession, df: DataFrame, table: str, by: str) -> None:
+    """Drops the ``by`` partitions present in ``df`` if they exist, then appends ``df``."""
     if not spark.catalog.tableExists(table):
         overwrite_partitions(spark, df, table, by)
         return
-    stored = spark.table(table).select(by).distinct()
-    values = [r[0] for r in df.select(by).distinct().join(stored, by, "left_semi").toLocalIterator()]
-    for i in range(0, len(values), batch):
-        specs = ", ".join(_partition_spec(by, v) for v in values[i:i + batch])
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+    drop_partitions(spark, df.select(by).join(spark.table(table).select(by).distinct(), by, "left_semi"), table, by)
     ordered = df.select(*spark.table(table).columns)
     with _partitioned_write(spark):
         _balanced(ordered, [by]).write.insertInto(table, overwrite=False)

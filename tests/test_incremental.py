@@ -39,6 +39,34 @@ def test_standings_after_each_delivery(spark, sf0001):
     assert {r.table_name: r for r in again} == past
 
 
+def test_a_withdrawn_delivery_leaves_no_trace(spark, sf0001):
+    d, rest = jobs.latest_delivery(spark, sf0001), work_folder(spark, "other-deliveries")
+    for name in jobs.LOAD_ORDER:
+        table(spark, sf0001, name).where(F.col("file_date") != d).write.parquet(f"{rest}/{name}.parquet")
+    layers, without = jobs.fresh_layers(spark, "with"), jobs.fresh_layers(spark, "without")
+    jobs.store_state(spark, without, rest, None)
+    jobs.store_state(spark, layers, sf0001, None)
+    tables = [("processed", n) for n in jobs.LOAD_ORDER] + [("presentation", n) for n in ("race_results", "driver_standings", "constructor_standings")]
+
+    def stored(where):
+        found = {}
+        for t in tables:
+            spark.catalog.refreshTable(where.table(*t))
+            df = spark.table(where.table(*t))
+            found[t[1]] = rows(df.drop("ingestion_date", "create_date"))
+        return found
+
+    full = stored(layers)
+    out = {r.table_name: (r.rows_before, r.rows_after) for r in jobs.withdraw_delivery(spark, sf0001, d, layers=layers).collect()}
+    want = stored(without)
+    assert stored(layers) == want
+    assert out == {name: (len(full[name]), len(want[name])) for _, name in tables} and out["results"][0] > out["results"][1]
+    jobs.process_delivery(spark, sf0001, d, layers=layers)
+    again = stored(layers)
+    # Later deliveries brought snapshots but no results, so only these are as before.
+    assert all(again[name] == full[name] for name in full if name not in ("circuits", "races", "constructors", "drivers"))
+
+
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
