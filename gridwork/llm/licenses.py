@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridwork.llm.staging import staged
+
 # A notice that only reserves all rights. Any licence beside it counts more.
 RESERVED = "Proprietary"
 # How common licences name themselves: in notices of file headers, in titles, and in sentences of their texts.
@@ -78,7 +80,8 @@ def scan_licenses(files: DataFrame, known: DataFrame | None = None, threshold: f
     columns are ignored.
     """
     known = known if known is not None else templates(files.sparkSession)
-    files = files.select("doc_id", F.col("path"), F.filter(F.split("text", r"\r?\n"), lambda x: x.rlike(SPEAKS_OF_IT)).alias("lines"))
+    # Texts are searched once; every later step reads the few lines found.
+    files = staged(files.select("doc_id", "path", F.filter(F.split("text", r"\r?\n"), lambda x: x.rlike(SPEAKS_OF_IT)).alias("lines")), "license-lines")
     lines = files.where(F.size("lines") > 0).select("doc_id", "path", F.explode("lines").alias("line"))
     own = (lines.join(match_lines(lines.select("line"), known, threshold), "line")
            .groupBy("doc_id", "path").agg(F.max(F.struct((F.col("license") != RESERVED).alias("named"), "score", "license")).alias("own")))
