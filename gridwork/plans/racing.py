@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 
 from gridwork.functions.columns import clock_millis, combine_date_time, full_name, position_points
 from gridwork.operators import relational as rel
+from gridwork.session import checkpoint_root
 from gridwork.sources.deliveries import DATASETS, LOAD_ORDER, Delivery, read_dataset
 from gridwork.tables import catalog, writes
 
@@ -307,6 +308,7 @@ def withdraw_delivery(spark: SparkSession, layers: catalog.Layers, history: dict
     touched: its snapshots, its races, and the standings of the seasons these were or are
     in. Withdrawing it again changes nothing.
     """
+    checkpoint_root(spark)
     rest = {name: df.where(F.col("file_date") != file_date) for name, df in history.items()}
     for name, df in rest.items():
         table = layers.table("processed", name)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwork.operators.relational import partition_column_last
+from gridwork.session import checkpoint_root
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 # The partition column of tables that are filled batch by batch.
@@ -96,6 +97,7 @@ def drop_partitions(spark: SparkSession, values: DataFrame, table: str, by: str,
     Dropping is DDL, so the driver needs the values. It holds ``batch`` of them at a time,
     and the partitions they come from may be among those dropped.
     """
+    checkpoint_root(spark)
     listed = values.distinct().checkpoint(eager=True).toLocalIterator()
     while some := [r[0] for r in islice(listed, batch)]:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(_partition_spec(by, v) for v in some)}")
