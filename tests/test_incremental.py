@@ -100,6 +100,15 @@ def test_lap_pace_shuffles_laps_once_and_does_not_sort_them(spark, sf0001):
     assert plan.count("Sort [") == 2 and plan.rindex("Sort [") < plan.index("Filter (__rows")
 
 
+def test_latest_versions_and_their_tasks(spark):
+    given = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (1, "b", 2), (None, "a", 3), (None, "c", 4), (2, "a", 5), (3, None, 6), (1, "a", 7)],
+                                  "k long, file_date string, n long")
+    assert rows(rel.latest_per_key(given, "k").select("n")) == [(2,), (2,), (4,), (5,)]
+    # Tasks grow in number with the rows, beyond the session's shuffle partitions.
+    assert rel.spread(given, 5_000, "k", per_task=100).rdd.getNumPartitions() == 50
+    assert rel.spread(given, 500, "k", per_task=100).rdd.getNumPartitions() <= 8
+
+
 def test_column_letters_and_back(spark):
     known = {1: "A", 26: "Z", 27: "AA", 702: "ZZ", 703: "AAA", 16384: "XFD"}
     df = spark.createDataFrame([(n,) for n in known], "n int").select("n", column_letters("n").alias("letters"))
