@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridwork.operators.relational import spread
 from gridwork.operators.versions import version_changes
 from gridwork.plans.racing import distinct_dimension, final_distinct, final_facts
 
@@ -165,7 +166,7 @@ def laps_with_stops(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     stops = final_facts(pit_stops).select("race_id", "driver_id", "lap", none.alias("position"), none.alias("ms"), F.lit(False).alias("driven"))
     laps = (final_facts(lap_times).join(stops.select("race_id").distinct(), "race_id", "left_semi")
             .select("race_id", "driver_id", "lap", "position", F.col("milliseconds").alias("ms"), F.lit(True).alias("driven")))
-    return (laps.unionByName(stops).repartition("race_id", "driver_id").groupBy("race_id", "driver_id", "lap")
+    return (spread(laps.unionByName(stops), lap_times.count(), "race_id", "driver_id").groupBy("race_id", "driver_id", "lap")
             .agg(F.max("position").alias("position"), F.max("ms").alias("ms"), F.bool_or("driven").alias("driven"),
                  F.bool_or(~F.col("driven")).alias("stopped")))
 
