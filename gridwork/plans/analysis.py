@@ -203,7 +203,7 @@ def overtakes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     driven = laps_with_stops(lap_times, pit_stops).where("driven").withColumn("last", F.lag(F.struct("lap", "position", "stopped")).over(order))
     moved = F.when((F.col("last.lap") == F.col("lap") - 1) & ~F.col("last.stopped") & ~F.col("stopped"),
                    F.struct(F.col("last.position").alias("was"), F.col("position").alias("now")))
-    field = driven.select("race_id", "driver_id", "lap", moved.alias("moved")).groupBy("race_id", "lap").agg(
+    field = spread(driven.select("race_id", "driver_id", "lap", moved.alias("moved")), lap_times.count(), "race_id", "lap").groupBy("race_id", "lap").agg(
         F.collect_list(F.struct("driver_id", "moved")).alias("field"))
 
     def overtook(one: Column, other: Column) -> Column:
