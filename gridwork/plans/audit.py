@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwork.functions.columns import combine_date_time
+from gridwork.operators.relational import spread
+from gridwork.session import checkpoint_root
 
 FACTS = ("results", "pit_stops", "lap_times", "qualifying")
 # What facts refer to, and the delivered table that must hold it.
@@ -26,6 +28,19 @@ def _known(snapshot: DataFrame, key: str, name: str) -> DataFrame:
     return snapshot.select("file_date", key).distinct().withColumn(name, F.lit(True))
 
 
+def _laps_driven(lap_times: DataFrame) -> DataFrame:
+    """Per delivery, race and driver: rows (copies), rows beyond the first of equal ones (repeated) and distinct laps (timed).
+
+    Laps are shuffled once, as they came; all three figures are counted within that grouping.
+    The outcome is far smaller and stored, as two checks use it.
+    """
+    checkpoint_root(lap_times.sparkSession)
+    driver = ["file_date", "raceId", "driverId"]
+    rows = spread(lap_times, lap_times.count(), *driver).groupBy(*lap_times.columns).agg(F.count("*").alias("copies"))
+    laps = rows.groupBy(*driver, "lap").agg(F.sum("copies").alias("copies"), F.sum(F.col("copies") - 1).alias("repeated"))
+    return laps.groupBy(*driver).agg(F.sum("copies").alias("copies"), F.sum("repeated").alias("repeated"), F.count("lap").alias("timed")).checkpoint(eager=True)
+
+
 def delivery_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Per delivery, dataset, race and problem: how many rows are affected.
 
@@ -35,14 +50,17 @@ def delivery_audit(tables: dict[str, DataFrame]) -> DataFrame:
     race, if it has any), and for races unknown_circuit and bad_time.
 
     Equal rows are counted together first, so each table is shuffled once and only its
-    distinct rows meet the snapshots.
+    distinct rows meet the snapshots. Of lap times, only a row per race and driver does.
     """
     out = []
-    laps = tables["lap_times"].groupBy("file_date", "raceId", "driverId").agg(F.count_distinct("lap").alias("timed"))
+    driven = _laps_driven(tables["lap_times"])
+    laps = driven.select("file_date", "raceId", "driverId", "timed")
     for dataset in FACTS:
         given = tables[dataset]
-        rows = given.groupBy(*given.columns).agg(F.count("*").alias("copies"))
-        found = {"repeated": F.col("copies") - 1}
+        if dataset == "lap_times":
+            rows, found = driven, {"repeated": F.col("repeated")}
+        else:
+            rows, found = given.groupBy(*given.columns).agg(F.count("*").alias("copies")), {"repeated": F.col("copies") - 1}
         for what, (key, snapshot) in REFERENCES.items():
             if key in given.columns:
                 rows = rows.join(_known(tables[snapshot], key, f"{what}_known"), ["file_date", key], "left")

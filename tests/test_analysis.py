@@ -178,6 +178,13 @@ def test_stints_shuffle_laps_once_after_their_race_is_settled(spark, sf0001):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_the_audit_reads_laps_once(spark, sf0001):
+    found = ja.delivery_audit(spark, sf0001)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # What is counted from laps is stored before the checks that use it.
+    assert "/results.parquet" in plan and "/lap_times.parquet" not in plan
+
+
 # Changes between deliveries ---------------------------------------------------------------
 
 def test_each_chain_has_versions_of_its_own(spark):
