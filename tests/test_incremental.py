@@ -100,6 +100,18 @@ def test_lap_pace_shuffles_laps_once_and_does_not_sort_them(spark, sf0001):
     assert plan.count("Sort [") == 2 and plan.rindex("Sort [") < plan.index("Filter (__rows")
 
 
+def test_tables_of_many_folders_are_listed_in_few_tasks(spark):
+    layers = jobs.fresh_layers(spark, "folders")
+    catalog.ensure_layer(spark, layers, "processed")
+    name, sc = layers.table("processed", "folders"), spark.sparkContext
+    writes.overwrite_partitions(spark, spark.range(80).select(F.lit(1).alias("n"), F.col("id").alias("race_id")), name, "race_id")
+    sc.setJobGroup("listing", "reads a table of 80 folders")
+    assert spark.table(name).count() == 80
+    status = sc.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("listing") for s in status.getJobInfo(j).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) < 80
+
+
 def test_latest_versions_and_their_tasks(spark):
     given = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (1, "b", 2), (None, "a", 3), (None, "c", 4), (2, "a", 5), (3, None, 6), (1, "a", 7)],
                                   "k long, file_date string, n long")
