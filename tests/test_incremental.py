@@ -1,7 +1,9 @@
 """Deliveries taken one by one, and small helpers with expected values written out."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +41,18 @@ def test_standings_after_each_delivery(spark, sf0001):
     assert {r.table_name: r for r in again} == past
 
 
+def test_race_folders_hold_no_checksum_files(spark):
+    layers = jobs.fresh_layers(spark, "folders")
+    catalog.ensure_layer(spark, layers, "processed")
+    name, races = layers.table("processed", "races_run"), spark.range(20).selectExpr("id AS x", "id % 4 AS race_id")
+    for df in (races, races.where("race_id < 2").withColumn("x", F.col("x") + 100)):
+        writes.overwrite_partitions(spark, df, name, "race_id")
+        folders = {Path(unquote(urlparse(f).path)).parent for f in spark.table(name).inputFiles()}
+        assert len(folders) == 4 and not [f for folder in folders for f in folder.glob(".*.crc")]
+    assert rows(spark.table(name)) == sorted(((r, x + 100 * (r < 2)) for x in range(20) for r in [x % 4]), key=repr)
+    assert spark.conf.get("fs.file.impl", None) is None
+
+
 def test_a_withdrawn_delivery_leaves_no_trace(spark, sf0001):
     d, rest = jobs.latest_delivery(spark, sf0001), work_folder(spark, "other-deliveries")
     for name in jobs.LOAD_ORDER:
