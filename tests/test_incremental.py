@@ -53,6 +53,22 @@ def test_race_folders_hold_no_checksum_files(spark):
     assert spark.conf.get("fs.file.impl", None) is None
 
 
+def test_drop_and_append_opens_no_stored_race(spark):
+    layers = jobs.fresh_layers(spark, "dropped")
+    catalog.ensure_layer(spark, layers, "processed")
+    name, given = layers.table("processed", "races_run"), spark.range(20).selectExpr("id AS x", "id % 4 AS race_id")
+    writes.drop_and_append_partitions(spark, given, name, "race_id")
+    files = {f: Path(unquote(urlparse(f).path)) for f in spark.table(name).inputFiles()}
+    untouched = next(p for f, p in files.items() if "race_id=3" in f)
+    kept = untouched.read_bytes()
+    untouched.write_bytes(b"damaged for this test")     # made up, so that any read of this race fails
+    again = spark.createDataFrame([(100, 1), (101, 1), (102, 9)], "x long, race_id long")
+    writes.drop_and_append_partitions(spark, again, name, "race_id")
+    untouched.write_bytes(kept)
+    spark.catalog.refreshTable(name)
+    assert rows(spark.table(name)) == sorted([(x % 4, x) for x in range(20) if x % 4 != 1] + [(1, 100), (1, 101), (9, 102)], key=repr)
+
+
 def test_a_withdrawn_delivery_leaves_no_trace(spark, sf0001):
     d, rest = jobs.latest_delivery(spark, sf0001), work_folder(spark, "other-deliveries")
     for name in jobs.LOAD_ORDER:
