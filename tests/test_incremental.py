@@ -112,6 +112,11 @@ def test_one_delivery_opens_its_race_folders_only(spark, sf0001):
     assert found.count() == rel.filter_delivery(jobs.race_results(spark, sf0001, d), d).count() > 0
 
 
+def test_one_delivery_of_race_results_opens_its_race_folders_only(spark, sf0001):
+    found = jobs.race_results(spark, sf0001)
+    assert "dynamicpruningexpression(race_id" in physical_plan(found) and found.count() > 0
+
+
 def test_a_delivery_sent_again_in_part_keeps_its_other_races(spark):
     layers = jobs.fresh_layers(spark, "again")
     table_name = layers.table("processed", "results")
