@@ -112,6 +112,19 @@ def test_one_delivery_opens_its_race_folders_only(spark, sf0001):
     assert found.count() == rel.filter_delivery(jobs.race_results(spark, sf0001, d), d).count() > 0
 
 
+def test_standings_do_not_read_stored_races_one_table_at_a_time(spark, sf0001, monkeypatch):
+    d, read = jobs.latest_delivery(spark, sf0001), []
+    for name in ("driver_standings", "constructor_standings"):
+        standings = getattr(racing, name)
+        monkeypatch.setattr(racing, name, lambda df, own=standings: read.append(df.inputFiles()) or own(df))
+    layers = jobs.fresh_layers(spark, "read-once")
+    jobs.store_state(spark, layers, sf0001, None)
+    assert len(read) == 2
+    racing.refresh_standings(spark, layers, d)
+    assert len(read) == 4
+    assert not [f for files in read for f in files if layers.presentation in f]
+
+
 def test_one_delivery_of_race_results_opens_its_race_folders_only(spark, sf0001):
     found = jobs.race_results(spark, sf0001)
     assert "dynamicpruningexpression(race_id" in physical_plan(found) and found.count() > 0
