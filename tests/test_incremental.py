@@ -122,7 +122,8 @@ def test_standings_do_not_read_stored_races_one_table_at_a_time(spark, sf0001, m
     assert len(read) == 2
     racing.refresh_standings(spark, layers, d)
     assert len(read) == 4
-    assert not [f for files in read for f in files if layers.presentation in f]
+    jobs.withdraw_delivery(spark, sf0001, d, layers=layers)
+    assert len(read) == 6 and not [f for files in read for f in files if layers.presentation in f]
 
 
 def test_one_delivery_of_race_results_opens_its_race_folders_only(spark, sf0001):
