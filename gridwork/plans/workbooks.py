@@ -126,7 +126,7 @@ FIXED_CELLS = [*TITLES, *(a for _, a in ABB_HEADER), *(a for _, a in ABB_PARAMS)
 
 def cell(address: str) -> Column:
     """The cell at a fixed address of a sheet: a struct of text and num, NULL if empty."""
-    return F.get(F.filter("fixed", lambda c: c["address"] == address), 0)
+    return F.get("fixed", F.lit(FIXED_CELLS.index(address)))
 
 
 def form(b3: Column, a2: Column, a1: Column) -> Column:
@@ -143,15 +143,18 @@ def classify(files: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def sheets(files: DataFrame, cells: DataFrame) -> DataFrame:
-    """One row per decoded workbook: its form and the cells at fixed addresses.
+    """One row per decoded workbook: its form and the cells at fixed addresses, in the order of ``FIXED_CELLS``.
 
     The address filter reaches the scan, so one pass over the cell table serves
-    classification and every ABB output.
+    classification and every ABB output. Each cell is looked up once here; its many
+    readers then take it by its place.
     """
-    fixed = (cells.where(F.col("address").isin(FIXED_CELLS)).groupBy("doc_id")
-             .agg(F.collect_set(F.struct("address", "text", "num")).alias("fixed")))
+    found = (cells.where(F.col("address").isin(FIXED_CELLS)).groupBy("doc_id")
+             .agg(F.collect_set(F.struct("address", "text", "num")).alias("found")))
     docs = decoded(files, WORKBOOK_SUFFIX).select("doc_id", report_name("path").alias("report_name"), "merged")
-    return docs.join(fixed, "doc_id", "left").withColumn("form", form(*[cell(a)["text"] for a in TITLES]))
+    placed = [F.get("found", F.array_position("found.address", a).cast("int") - 1) for a in FIXED_CELLS]
+    return (docs.join(found, "doc_id", "left").withColumn("fixed", F.array(*placed)).drop("found")
+            .withColumn("form", form(*[cell(a)["text"] for a in TITLES])))
 
 
 def merged_anchor(merged: Column, address: Column) -> Column:
